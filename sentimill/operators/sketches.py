@@ -1,0 +1,95 @@
+"""Bounded-memory frequent-item summaries.
+
+``heavy_hitters`` finds the items above a share of all occurrences in one
+pass over the data with a *mergeable* Misra-Gries summary (Agarwal et al.,
+"Mergeable Summaries", PODS 2012):
+
+1. every partition folds its items, Arrow batch by Arrow batch, into at
+   most ``m`` counters; whenever there are more, the ``(m+1)``-th largest
+   count is subtracted from all counters and added to the partition's
+   decrement total, so memory never exceeds ``m`` counters plus one batch;
+2. the per-partition summaries (at most ``m`` rows each) are summed per item
+   with one small shuffle and reduced once more to ``m`` counters.
+
+With ``D`` the total decrement, every item's true count lies in
+``[c, c + D]`` and ``D <= N / (m + 1)``.  Reporting ``c + D`` therefore never
+under-counts and over-counts by at most ``N / (m + 1)``.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sentimill.session import ship_package
+
+_SUMMARY_SCHEMA = "item string, c long, d long, n long"
+
+
+def _reduce(counts: pd.Series, m: int) -> tuple[pd.Series, int]:
+    """Keep at most ``m`` counters; return them and the amount subtracted."""
+    if len(counts) <= m:
+        return counts, 0
+    cut = int(counts.nlargest(m + 1).iloc[-1])
+    kept = counts[counts > cut] - cut
+    return kept, cut
+
+
+def _summarise(m: int, item_col: str):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = pd.Series(dtype="int64")
+        dec = 0
+        total = 0
+        for pdf in batches:
+            items = pdf[item_col].dropna()
+            total += len(items)
+            if items.empty:
+                continue
+            counts = counts.add(items.value_counts(), fill_value=0).astype("int64")
+            counts, cut = _reduce(counts, m)
+            dec += cut
+        out = pd.DataFrame({"item": counts.index.astype(object), "c": counts.values.astype("int64")})
+        out["d"] = 0
+        out["n"] = 0
+        meta = pd.DataFrame({"item": [None], "c": [0], "d": [dec], "n": [total]})
+        yield pd.concat([out, meta], ignore_index=True)
+
+    return run
+
+
+def heavy_hitters(
+    occurrences: DataFrame,
+    item_col: str = "phrase",
+    report_fraction: float = 1 / 1000,
+    error_fraction: float = 1 / 2000,
+) -> DataFrame:
+    """Items whose count exceeds ``report_fraction`` of all occurrences.
+
+    Returns ``item_col, est_n``; ``est_n`` never under-counts and exceeds the
+    true count by at most ``error_fraction`` of all occurrences.  Items with
+    a true count above ``report_fraction * N`` are always reported.
+    """
+    if not 0 < error_fraction <= report_fraction:
+        raise ValueError("need 0 < error_fraction <= report_fraction")
+    m = math.ceil(1 / error_fraction)
+    ship_package(occurrences.sparkSession)
+    summaries = occurrences.select(F.col(item_col).cast("string").alias(item_col)).mapInPandas(
+        _summarise(m, item_col), _SUMMARY_SCHEMA
+    )
+    meta = summaries.where(F.col("item").isNull()).agg(
+        F.coalesce(F.sum("d"), F.lit(0)).alias("d"), F.coalesce(F.sum("n"), F.lit(0)).alias("n")
+    ).first()
+    total, part_dec = int(meta["n"]), int(meta["d"])
+    merged = summaries.where(F.col("item").isNotNull()).groupBy("item").agg(F.sum("c").alias("c"))
+    # The final reduction to m counters: subtract the (m+1)-th largest merged count.
+    cut_rows = merged.orderBy(F.desc("c")).limit(m + 1).select("c").collect()
+    cut = int(cut_rows[-1]["c"]) if len(cut_rows) == m + 1 else 0
+    dec = part_dec + cut
+    est = F.col("c") - F.lit(cut) + F.lit(dec)
+    threshold = report_fraction * total
+    out = merged.where(F.col("c") > F.lit(cut)).select(F.col("item").alias(item_col), est.cast("long").alias("est_n"))
+    return out.where(F.col("est_n") > F.lit(threshold))
