@@ -28,8 +28,8 @@ HISTORY_VALUE_COLUMNS = ["score", "text", "helpful_yes", "helpful_total"]
 
 
 def distinct_changes(changes: DataFrame) -> DataFrame:
-    """Repeated events (same ``change_id``) count once."""
-    return changes.dropDuplicates(["change_id"])
+    """Repeated events (same ``change_id``) count once; repeats are identical rows."""
+    return changes.distinct()
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def review_history(reviews: DataFrame, changes: DataFrame) -> DataFrame:
     Versions are ordered by ``valid_from``; at equal times the original
     record comes before changes, and changes follow ``change_id``.
     """
-    originals = reviews.dropDuplicates(["review_id"]).select(
+    originals = reviews.select("review_id", "received_at", *HISTORY_VALUE_COLUMNS).distinct().select(
         "review_id",
         F.col("received_at").alias("valid_from"),
         F.lit(0).alias("__src"),
@@ -79,7 +79,7 @@ def review_history(reviews: DataFrame, changes: DataFrame) -> DataFrame:
         *HISTORY_VALUE_COLUMNS,
     )
     is_delete = F.col("op") == "delete"
-    events = distinct_changes(changes).select(
+    events = distinct_changes(changes.select("review_id", "changed_at", "change_id", "op", *HISTORY_VALUE_COLUMNS)).select(
         "review_id",
         F.col("changed_at").alias("valid_from"),
         F.lit(1).alias("__src"),

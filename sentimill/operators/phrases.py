@@ -4,8 +4,9 @@ A phrase occurrence is a cleaned piece of an n-gram of a review's filtered
 tokens (see ``sentimill.functions.phrases`` for the cleanup profiles).  The
 operators here keep everything as DataFrames:
 
-* ``phrase_occurrences`` explodes n-grams and comma pieces and applies the
-  cleanup as codegen'd column expressions -- a narrow, map-only stage;
+* ``phrase_occurrences`` cleans each review's n-gram pieces inside the
+  review's array and explodes only the kept phrases -- a narrow, map-only
+  stage that evaluates every cleanup expression once per piece;
 * ``phrase_counts`` is a ``groupBy().count()``; partial aggregation folds
   frequent phrases map-side, so hot phrases never concentrate in one task;
 * ``top_phrases`` is ``orderBy(...).limit(k)``, planned as a distributed
@@ -23,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sentimill.functions.phrases import CleanupProfile, clean_piece, get_profile, split_at_commas
+from sentimill.functions.phrases import CleanupProfile, clean_grams, get_profile, split_at_commas
 from sentimill.functions.text import ngrams
 from sentimill.operators.reviews import top_per_group
 
@@ -31,7 +32,7 @@ PROFILE_NAMES = ("strict", "light")
 
 
 def gram_pieces(df: DataFrame, tokens_col: str = "filtered", n: int = 2, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per comma piece of every n-gram: ``keep..., piece``."""
+    """One row per comma piece of every n-gram: ``keep..., piece`` (uncleaned)."""
     grams = df.select(*keep, F.explode(ngrams(tokens_col, n)).alias("gram"))
     return grams.select(*keep, F.explode(split_at_commas(F.col("gram"))).alias("piece"))
 
@@ -43,12 +44,12 @@ def phrase_occurrences(
     n: int = 2,
     keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """One row per kept phrase occurrence: ``keep..., phrase``."""
-    pieces = gram_pieces(df, tokens_col, n, keep)
-    return (
-        pieces.select(*keep, clean_piece(F.col("piece"), profile).alias("phrase"))
-        .where(F.col("phrase").isNotNull())
-    )
+    """One row per kept phrase occurrence: ``keep..., phrase``.
+
+    Cleanup runs inside the per-review array (each piece is cleaned once)
+    and only kept phrases are exploded into rows.
+    """
+    return df.select(*keep, F.explode(clean_grams(ngrams(tokens_col, n), profile)).alias("phrase"))
 
 
 def phrase_occurrences_all_profiles(
@@ -58,18 +59,13 @@ def phrase_occurrences_all_profiles(
     n: int = 2,
     keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Occurrences under several profiles from one pass over the pieces: ``keep..., profile, phrase``."""
-    pieces = gram_pieces(df, tokens_col, n, keep)
-    variants = F.array(
-        *[
-            F.struct(F.lit(get_profile(p).name).alias("profile"), clean_piece(F.col("piece"), p).alias("phrase"))
-            for p in profiles
-        ]
-    )
-    return (
-        pieces.select(*keep, F.inline(variants))
-        .where(F.col("phrase").isNotNull())
+    """Occurrences under several profiles in one pass: ``keep..., profile, phrase``."""
+    grams = ngrams(tokens_col, n)
+    per_profile = F.array(
+        *[F.struct(F.lit(get_profile(p).name).alias("profile"), clean_grams(grams, p).alias("phrases")) for p in profiles]
     )
+    rows = df.select(*keep, F.inline(per_profile))
+    return rows.select(*keep, "profile", F.explode("phrases").alias("phrase"))
 
 
 def phrase_counts(occurrences: DataFrame, by: tuple[str, ...] = (), phrase_col: str = "phrase") -> DataFrame:

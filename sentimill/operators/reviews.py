@@ -6,9 +6,10 @@ row under the same ``review_id``).  Every job reads reviews through
 
 Scale notes
 -----------
-* De-duplication is an aggregate keyed by ``review_id`` (one shuffle, with
-  map-side partial aggregation); review ids are near-unique, so it is never
-  skewed.
+* De-duplication is one shuffle keyed by the review (ids are near-unique,
+  so it is never skewed).  Reports project first and de-duplicate with a
+  hash ``distinct``; the canonical table itself is keyed on ``review_id``
+  alone, so it holds one row per id even if copies ever differed.
 * Per-product and per-user reports aggregate with partial aggregation, so a
   product holding a large share of all reviews is folded map-side before the
   shuffle.
@@ -38,8 +39,18 @@ CANONICAL_COLUMNS = [
 ]
 
 
-def distinct_reviews(raw: DataFrame, key: str = "review_id") -> DataFrame:
-    """One row per review id; redelivered copies are identical, any one is kept."""
+def distinct_reviews(raw: DataFrame) -> DataFrame:
+    """Drop redelivered copies from (a projection of) the raw review rows.
+
+    Copies of a review are whole identical rows, so a ``distinct`` over the
+    projected columns leaves one row per review.  It plans as a hash
+    aggregate with map-side partial aggregation.
+    """
+    return raw.distinct()
+
+
+def unique_reviews(raw: DataFrame, key: str = "review_id") -> DataFrame:
+    """One row per review id, whatever the other columns hold (any copy is kept)."""
     return raw.dropDuplicates([key])
 
 
@@ -51,20 +62,23 @@ def label_reviews(df: DataFrame, score_col: str = "score") -> DataFrame:
 
 def canonical_reviews(raw: DataFrame) -> DataFrame:
     """Cleaned review table: one row per review, ``score`` parsed, ``label`` attached."""
-    return label_reviews(distinct_reviews(raw)).select(*CANONICAL_COLUMNS)
+    return label_reviews(unique_reviews(raw)).select(*CANONICAL_COLUMNS)
 
 
 def labelled_reviews(raw: DataFrame, label: int | None = None, columns: list[str] | None = None) -> DataFrame:
-    """Canonical reviews restricted to one class, filtering *before* de-duplication.
+    """Canonical reviews (only ``columns``) restricted to one class.
 
-    Copies are whole identical rows, so filtering first gives the same rows
-    and lets the filter and the projection reach the scan.
+    Copies of a review are whole identical rows, so the class filter runs
+    *before* de-duplication (it reaches the scan), and de-duplication is a
+    ``distinct`` over the projected columns: a hash aggregate with map-side
+    partial aggregation, where keeping "the first" value of a long text
+    column would force a sort-based aggregate.
     """
     df = raw.select(*(columns or REVIEW_COLUMNS))
     df = label_reviews(df) if "score" in df.columns else df
     if label is not None:
         df = df.where(F.col("label") == label)
-    return df.dropDuplicates(["review_id"])
+    return df.distinct()
 
 
 def filter_by_label(df: DataFrame, label: int) -> DataFrame:
@@ -92,7 +106,7 @@ def null_score_audit(raw: DataFrame) -> DataFrame:
     df = raw.select("review_id", F.col("score").alias("raw_score"))
     return (
         df.where(parse_score("raw_score").isNull())
-        .dropDuplicates(["review_id"])
+        .distinct()
         .select("review_id", "raw_score", F.lit(0).cast("int").alias("label"))
     )
 
