@@ -2,21 +2,18 @@
 
 Callers normally own their session.  ``build_session`` is a convenience for
 command-line runs and tests; it pins UTC, keeps adaptive execution on and
-the web UI off, and sets a checkpoint folder only when none is configured.
+the web UI off, and sets the checkpoint folder it is given only when the
+cluster configures none.
 
 ``ship_package`` makes the Python workers able to import this package (the
-stemmer and the sketch summaries run inside Arrow UDFs).  It zips the
-package once per session on the driver and registers it with
-``SparkContext.addPyFile``, which distributes it to every executor -- the
-same thing ``spark-submit --py-files`` does.
+stemmer, the CSV record splitter and the sketch summaries run inside Arrow
+UDFs) by distributing the package folder with ``SparkContext.addFile``.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 import threading
-import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -45,27 +42,23 @@ def build_session(
     )
     spark = builder.getOrCreate()
     if not spark.conf.get("spark.checkpoint.dir", None):
-        spark.conf.set("spark.checkpoint.dir", checkpoint_dir or tempfile.mkdtemp(prefix="sentimill-ckpt-"))
+        if not checkpoint_dir:
+            raise ValueError("spark.checkpoint.dir is unset: pass checkpoint_dir, a folder every executor can reach")
+        spark.conf.set("spark.checkpoint.dir", checkpoint_dir)
     spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make ``sentimill`` importable in Python workers (once per session)."""
+    """Make ``sentimill`` importable in Python workers (once per session).
+
+    The package folder is registered with ``SparkContext.addFile``; every
+    executor fetches it into its Spark files folder, which Python workers
+    put on their import path.
+    """
     with _lock:
         if spark.conf.get(_SHIPPED_CONF, "false") == "true":
             return
-        out_dir = tempfile.mkdtemp(prefix="sentimill-pyfiles-")
-        archive = os.path.join(out_dir, "sentimill.zip")
-        root = os.path.dirname(_PACKAGE_DIR)
-        with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-            for folder, _, files in os.walk(_PACKAGE_DIR):
-                if "__pycache__" in folder:
-                    continue
-                for name in files:
-                    if name.endswith((".py", ".sql")):
-                        path = os.path.join(folder, name)
-                        zf.write(path, os.path.relpath(path, root))
-        spark.sparkContext.addPyFile(archive)
+        spark.sparkContext.addFile(_PACKAGE_DIR, recursive=True)
         spark.conf.set(_SHIPPED_CONF, "true")
