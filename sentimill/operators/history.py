@@ -10,7 +10,8 @@ order, and tie on ``changed_at`` within one review; the event with the latest
   map-side -- and applies it to the table with one outer join.  Order of
   arrival does not matter and re-applying the same feed is a no-op.
 * ``review_history`` numbers every version of every review and gives it a
-  validity interval with window functions partitioned by review.
+  validity interval; numbering splits a review with very many versions
+  over several tasks (``number_within_key``).
 * ``reviews_as_of`` filters the history to the versions valid at a moment.
 """
 
@@ -88,18 +89,49 @@ def review_history(reviews: DataFrame, changes: DataFrame) -> DataFrame:
         *[F.when(is_delete, F.lit(None)).otherwise(F.col(c)).alias(c) for c in HISTORY_VALUE_COLUMNS],
     )
     versions = originals.unionByName(events)
-    w = Window.partitionBy("review_id").orderBy("valid_from", "__src", "change_id")
-    return versions.select(
+    numbered = number_within_key(versions, "review_id", ["valid_from", "__src", "change_id"], "valid_from")
+    return numbered.select(
         "review_id",
-        F.row_number().over(w).cast("int").alias("version"),
+        F.col("__seq").cast("int").alias("version"),
         "valid_from",
-        F.lead("valid_from").over(w).alias("valid_to"),
+        F.col("__next").alias("valid_to"),
         "deleted",
         "change_id",
         *HISTORY_VALUE_COLUMNS,
     )
 
 
+def number_within_key(df: DataFrame, key: str, order: list[str], next_of: str) -> DataFrame:
+    """Add ``__seq`` (1, 2, ... per ``key`` in ``order``) and ``__next`` (``next_of`` of the following row).
+
+    A window partitioned by ``key`` alone would put every row of a hot key
+    into one task.  Instead the rows are range-partitioned on
+    ``(key, order)`` -- a hot key's rows are split over several
+    partitions -- and numbered per (partition, key) piece.  A small table
+    with one row per piece (its row count and first ``next_of`` value) gives
+    each piece its offset and the value that follows its last row.  ``order``
+    must be unique within a key.
+    """
+    pieces = df.repartitionByRange(key, *order).withColumn("__pid", F.spark_partition_id())
+    w = Window.partitionBy("__pid", key).orderBy(*order)
+    local = pieces.withColumn("__rn", F.row_number().over(w)).withColumn("__lead", F.lead(next_of).over(w))
+    summary = local.groupBy("__pid", key).agg(
+        F.count(F.lit(1)).alias("__cnt"),
+        F.min_by(F.col(next_of), F.struct(*order)).alias("__first"),
+    )
+    wk = Window.partitionBy(key).orderBy("__pid")
+    summary = summary.select(
+        "__pid",
+        key,
+        F.coalesce(F.sum("__cnt").over(wk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__offset"),
+        F.lead("__first").over(wk).alias("__next_piece"),
+    )
+    out = local.join(summary, ["__pid", key])
+    return out.withColumn("__seq", F.col("__offset") + F.col("__rn")).withColumn(
+        "__next", F.coalesce(F.col("__lead"), F.col("__next_piece"))
+    ).drop("__pid", "__rn", "__lead", "__offset", "__next_piece")
+
+
 def reviews_as_of(history: DataFrame, as_of) -> DataFrame:
     """The live, non-deleted version of each review at ``as_of``."""
     ts = F.lit(as_of).cast(history.schema["valid_from"].dataType)

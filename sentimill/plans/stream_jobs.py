@@ -10,7 +10,6 @@ run them continuously and restart them from the same checkpoint.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sentimill.operators import phrases as P
 from sentimill.operators.history import TABLE_COLUMNS
