@@ -68,6 +68,9 @@ def roc_auc(scored: DataFrame, score_col: str = "probability", label_col: str =
 def roc_auc_table(scored: DataFrame, score_col: str = "score", label_col: str = "label") -> DataFrame:
     """One row: ``auc, positives, negatives`` for a fixed numeric score."""
     pos, neg = class_counts(scored, label_col)
-    auc = roc_auc(scored, score_col, label_col) if pos and neg else None
+    auc = None
+    if pos and neg:
+        df = scored.select(F.col(score_col), F.col(label_col).cast("double").alias(label_col))
+        auc = float(auc_evaluator(score_col, label_col).evaluate(df))
     spark = scored.sparkSession
     return spark.createDataFrame([(auc, pos, neg)], "auc double, positives bigint, negatives bigint")

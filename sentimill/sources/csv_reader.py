@@ -12,6 +12,7 @@ columns are selected.  Pass ``schema`` to skip the inference pass, and
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_reviews_csv(
@@ -31,3 +32,14 @@ def read_reviews_csv(
         reader = reader.option(key, value)
     df = reader.csv(path)
     return df.select(*columns) if columns else df
+
+
+def select_reviews(df: DataFrame, id_col: str | None = "Id", text_col: str = "Text", score_col: str = "Score") -> DataFrame:
+    """Keep the review id, text and score under the names later stages use.
+
+    ``review_id, text, score``; without an id column the id is left out.
+    """
+    cols = [F.col(text_col).alias("text"), F.col(score_col).alias("score")]
+    if id_col:
+        cols.insert(0, F.col(id_col).cast("bigint").alias("review_id"))
+    return df.select(*cols)

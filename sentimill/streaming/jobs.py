@@ -23,8 +23,6 @@ large key space, configure the RocksDB state store provider.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -164,5 +162,3 @@ def read_merged_table(spark: SparkSession, base: DataFrame, log: str, changes_sc
     winners = read_log(spark, log, schema).drop("epoch")
     return H.merge_changes(base, winners)
 
-
-StreamBuilder = Callable[[DataFrame], DataFrame]
