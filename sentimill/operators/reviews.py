@@ -231,6 +231,7 @@ def validate_reviews(raw: DataFrame, products: DataFrame) -> DataFrame:
     """One row per (review, failed check) for quarantine."""
     df = distinct_reviews(raw)
     score = parse_score("score")
+    earliest = F.lit("2000-01-01 00:00:00").cast(raw.schema["review_time"].dataType)
     known = products.select("product_id", F.lit(True).alias("__known"))
     df = df.join(known, "product_id", "left")
     checks = [
@@ -238,7 +239,7 @@ def validate_reviews(raw: DataFrame, products: DataFrame) -> DataFrame:
         ("score_out_of_range", score.isNotNull() & ((score < 1) | (score > 5))),
         ("text_missing", F.col("text").isNull() | (F.regexp_replace("text", "[ \\t\\n\\x0B\\f\\r]", "") == "")),
         ("helpful_inconsistent", F.col("helpful_yes") > F.col("helpful_total")),
-        ("time_missing", F.col("review_time").isNull() | (F.col("review_time") < F.lit("2000-01-01 00:00:00").cast("timestamp"))),
+        ("time_missing", F.col("review_time").isNull() | (F.col("review_time") < earliest)),
         ("product_unknown", F.col("__known").isNull()),
     ]
     failed = F.array(*[F.when(cond, F.lit(name)) for name, cond in checks])

@@ -26,6 +26,7 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from sentimill.operators import history as H
@@ -124,15 +125,24 @@ def class_phrase_count_stream(stream: DataFrame) -> DataFrame:
 
 
 def windowed_label_count_stream(stream: DataFrame, delay: str = "3 days", window: str = "1 day") -> DataFrame:
-    """Daily positive/negative counts by writing time; records later than the watermark are dropped."""
+    """Daily (UTC) positive/negative counts by writing time; records later than the watermark are dropped."""
     events = stream.select("review_id", "score", "review_time").where(F.col("review_time").isNotNull())
-    events = events.withColumn("review_time", F.col("review_time").cast("timestamp"))
+    events = events.withColumn("review_time", utc_instant(F.col("review_time"), stream.schema["review_time"].dataType))
     events = events.withWatermark("review_time", delay).dropDuplicatesWithinWatermark(["review_id"])
     labelled = R.label_reviews(events)
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("w.start")) / 86400).cast("int"))
     return labelled.groupBy(F.window("review_time", window).alias("w")).agg(
         F.sum(F.when(F.col("label") == 1, 1).otherwise(0)).cast("long").alias("positives"),
         F.sum(F.when(F.col("label") == 0, 1).otherwise(0)).cast("long").alias("negatives"),
-    ).select(F.to_date(F.col("w.start")).alias("day"), "positives", "negatives")
+    ).select(day.alias("day"), "positives", "negatives")
+
+
+def utc_instant(ts, data_type):
+    """A wall-clock (``timestamp_ntz``) UTC time as an instant, independent of the session time zone."""
+    if isinstance(data_type, T.TimestampNTZType):
+        epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+        return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, ts))
+    return ts
 
 
 def read_windowed_counts(spark: SparkSession, log: str) -> DataFrame:

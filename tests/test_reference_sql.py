@@ -58,3 +58,23 @@ def test_reviews_upsert_is_idempotent(spark, scratch_dir):
 
     again = history_jobs.apply_changes_in_place(spark, output_path(spark, "reviews", tables), review_changes(spark, tables))
     assert diff(spark_rows(again), first) == ""
+
+
+@pytest.mark.parametrize(
+    "job,sql_name",
+    [
+        (reports.validate_reviews, "validate_reviews"),
+        (reports.monthly_label_counts, "monthly_label_counts"),
+        (reports.late_arrivals, "late_arrivals"),
+        (history_jobs.reviews_as_of, "reviews_as_of"),
+    ],
+    ids=["validate_reviews", "monthly_label_counts", "late_arrivals", "reviews_as_of"],
+)
+def test_time_jobs_ignore_session_time_zone(spark, job, sql_name):
+    tables = data_dir("sf0.01")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got = spark_rows(job(spark, tables))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert diff(got, duck_rows(duck(tables), reference_sql(sql_name))) == ""
