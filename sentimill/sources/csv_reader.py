@@ -1,7 +1,8 @@
-"""Spark's own CSV reader, configured as the original review jobs read their input.
+"""Spark's own CSV reader for review exports.
 
 ``read_reviews_csv`` reads CSV files with a header, inferred column types
-and ``DROPMALFORMED`` mode, without quote escaping or multi-line records,
+and ``DROPMALFORMED`` mode, without quote escaping or multi-line records
+(Spark's defaults, so every line is one record and files split freely),
 and keeps ``Text`` and ``Score``.  Column pruning inside the CSV parser is
 switched off so that the set of dropped records does not depend on which
 columns are selected.  Pass ``schema`` to skip the inference pass, and

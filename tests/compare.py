@@ -63,4 +63,4 @@ def diff(left: list[tuple], right: list[tuple], limit: int = 5) -> str:
     lset, rset = set(map(repr, ls)), set(map(repr, rs))
     only_l = [r for r in map(repr, ls) if r not in rset][:limit]
     only_r = [r for r in map(repr, rs) if r not in lset][:limit]
-    return f"{len(ls)} vs {len(rs)} rows; only spark: {only_l}; only reference: {only_r}"
+    return f"{len(ls)} vs {len(rs)} rows; only spark: {only_l}; only duckdb: {only_r}"

@@ -77,7 +77,7 @@ def test_ngram_edges(spark):
     assert got == [[], [], ["x ", " y"]]
 
 
-# Hand-traced phrase cleanup of single reviews.
+# Made-up one-line reviews with their hand-traced phrases under each profile.
 PHRASE_CASES = [
     ("Great tea tastes good.", ["great tea", "tea tastes", "tastes good"], ["great tea", "tea tastes", "tastes good."]),
     ("hot green tea, cold milk", ["hot green", "green tea", "cold milk"], ["hot green", "green tea", "cold milk"]),
