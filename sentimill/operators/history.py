@@ -111,8 +111,12 @@ def number_within_key(df: DataFrame, key: str, order: list[str], next_of: str) -
     with one row per piece (its row count and first ``next_of`` value) gives
     each piece its offset and the value that follows its last row.  ``order``
     must be unique within a key.
+
+    The piece assignment is checkpointed (to ``spark.checkpoint.dir``) before
+    it is used twice: range boundaries come from sampling, so two
+    evaluations of the partitioning could cut keys differently.
     """
-    pieces = df.repartitionByRange(key, *order).withColumn("__pid", F.spark_partition_id())
+    pieces = df.repartitionByRange(key, *order).withColumn("__pid", F.spark_partition_id()).checkpoint(eager=True)
     w = Window.partitionBy("__pid", key).orderBy(*order)
     local = pieces.withColumn("__rn", F.row_number().over(w)).withColumn("__lead", F.lead(next_of).over(w))
     summary = local.groupBy("__pid", key).agg(

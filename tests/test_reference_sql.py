@@ -78,3 +78,9 @@ def test_time_jobs_ignore_session_time_zone(spark, job, sql_name):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert diff(got, duck_rows(duck(tables), reference_sql(sql_name))) == ""
+
+
+def test_review_history_at_larger_scale(spark):
+    tables = data_dir("sf0.1")
+    got = spark_rows(history_jobs.review_history(spark, tables))
+    assert diff(got, duck_rows(duck(tables), reference_sql("review_history"))) == ""
