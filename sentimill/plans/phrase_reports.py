@@ -92,8 +92,8 @@ def top_phrases_underscored(spark: SparkSession, tables_dir: str, min_words: int
 
 def top_bigrams_by_category(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Top strict-cleaned phrases per normalised product category and class."""
-    df = _filtered(spark, tables_dir, None, extra=("product_id",))
-    df = R.with_category(df, products(spark, tables_dir))
+    reviews = R.labelled_reviews(food_reviews(spark, tables_dir), None, ["review_id", "text", "score", "product_id"])
+    df = add_filtered(R.with_category(reviews, products(spark, tables_dir)))
     occ = P.phrase_occurrences(df, "strict", keep=("category", "label"))
     counts = P.phrase_counts(occ, by=("category", "label"))
     return P.top_phrases_per_group(counts, ["category", "label"], k).select("category", "label", "phrase", "n")
