@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sentimill.operators import history as H
 from sentimill.operators.reviews import distinct_reviews
-from sentimill.plans.storage import output_path, publish
+from sentimill.plans.storage import publish
 from sentimill.sources.tables import food_reviews, review_changes
 
 AS_OF = "2012-01-01 00:00:00"
@@ -24,21 +24,20 @@ def reviews_as_of(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> D
     return H.reviews_as_of(history, as_of)
 
 
-def apply_changes_in_place(spark: SparkSession, table_path: str, changes: DataFrame) -> DataFrame:
-    """Merge a change feed into the Parquet review table at ``table_path`` and replace it.
+def apply_changes(spark: SparkSession, current: DataFrame, changes: DataFrame, tables_dir: str) -> DataFrame:
+    """Merge a change feed into the review table and publish the result as its newest version.
 
-    The merged result is checkpointed to the cluster's checkpoint folder
-    first, which cuts its lineage to the files about to be replaced.
-    Applying the same feed again leaves the table unchanged.
+    The table is versioned, so the merge reads one version and writes the
+    next; applying the same feed again yields an identical version.
     """
-    current = spark.read.parquet(table_path)
-    merged = H.merge_changes(current, changes).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(table_path)
-    return spark.read.parquet(table_path)
+    return publish(H.merge_changes(current, changes), spark, "reviews", tables_dir)
 
 
 def reviews_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Start the review table from the export, then merge the whole change feed into it in place."""
-    path = output_path(spark, "reviews", tables_dir)
-    distinct_reviews(food_reviews(spark, tables_dir)).select(*H.TABLE_COLUMNS).write.mode("overwrite").parquet(path)
-    return apply_changes_in_place(spark, path, review_changes(spark, tables_dir))
+    """Start the review table from the export, then merge the whole change feed into it.
+
+    The first version is the de-duplicated export; the second has every
+    change applied and is the table's current version.
+    """
+    start = publish(distinct_reviews(food_reviews(spark, tables_dir)).select(*H.TABLE_COLUMNS), spark, "reviews", tables_dir)
+    return apply_changes(spark, start, review_changes(spark, tables_dir), tables_dir)

@@ -2,18 +2,26 @@
 
 All outputs live under one shared folder that every executor can reach:
 ``spark.sentimill.warehouse`` when set, otherwise a ``sentimill`` folder in
-the cluster's ``spark.checkpoint.dir``.  Output paths carry a short digest
-of the input folder, so jobs over different inputs never overwrite each
-other, while re-running a job over the same input replaces its earlier
-output.
+the cluster's ``spark.checkpoint.dir``.  Paths carry a short digest of the
+input folder, so jobs over different inputs never mix.
+
+Outputs are versioned and append-only: every run of a job writes a new
+``run=<time>-<id>`` folder of its table (or model), and the newest run is
+the current one (``read_latest``, ``latest_model_path``).  A re-run
+therefore replaces what readers see without deleting anything, an
+interrupted write never damages the previous version, and earlier versions
+stay readable until an operator expires them.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 WAREHOUSE_CONF = "spark.sentimill.warehouse"
 
@@ -36,24 +44,55 @@ def source_key(tables_dir: str) -> str:
     return hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
 
 
-def output_path(spark: SparkSession, name: str, tables_dir: str) -> str:
+def new_run_id() -> str:
+    """Sortable, unique run id: UTC time to the microsecond plus a random suffix."""
+    return f"{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
+def table_root(spark: SparkSession, name: str, tables_dir: str) -> str:
     return f"{warehouse(spark)}/tables/{name}/{source_key(tables_dir)}"
 
 
-def model_path(spark: SparkSession, name: str, tables_dir: str) -> str:
+def model_root(spark: SparkSession, name: str, tables_dir: str) -> str:
     return f"{warehouse(spark)}/models/{name}/{source_key(tables_dir)}"
 
 
 def fresh_run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of a stream or an incremental job."""
-    return f"{warehouse(spark)}/runs/{name}/{uuid.uuid4().hex}"
+    return f"{warehouse(spark)}/runs/{name}/{new_run_id()}"
 
 
-def publish(df: DataFrame, spark: SparkSession, name: str, tables_dir: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as the named Parquet table (replacing an earlier run) and read it back."""
-    path = output_path(spark, name, tables_dir)
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def publish(df: DataFrame, spark: SparkSession, name: str, tables_dir: str) -> DataFrame:
+    """Write ``df`` as a new version of the named table and return that version."""
+    path = f"{table_root(spark, name, tables_dir)}/run={new_run_id()}"
+    df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def read_latest(spark: SparkSession, name: str, tables_dir: str) -> DataFrame | None:
+    """The newest published version of a table, or ``None`` if it was never written."""
+    try:
+        versions = spark.read.parquet(table_root(spark, name, tables_dir))
+    except AnalysisException:
+        return None
+    newest = versions.agg(F.max("run")).first()[0]
+    return versions.where(F.col("run") == newest).drop("run")
+
+
+def save_model(model, spark: SparkSession, name: str, tables_dir: str) -> str:
+    """Save a fitted model as a new version and record it in the model's registry table."""
+    run = new_run_id()
+    root = model_root(spark, name, tables_dir)
+    path = f"{root}/run={run}"
+    model.write().save(path)
+    spark.createDataFrame([(run, path)], "run string, path string").write.mode("append").parquet(f"{root}/registry")
+    return path
+
+
+def latest_model_path(spark: SparkSession, name: str, tables_dir: str) -> str | None:
+    try:
+        registry = spark.read.parquet(f"{model_root(spark, name, tables_dir)}/registry")
+    except AnalysisException:
+        return None
+    row = registry.orderBy(F.desc("run")).select("path").first()
+    return row["path"] if row else None

@@ -11,11 +11,11 @@ Sinks are exactly-once in one of two ways:
   the Parquet file sink, whose commit log records which files belong to
   which micro-batch;
 * running aggregates and per-key winners run in ``update`` mode and each
-  micro-batch writes the keys it changed to its own ``epoch=<id>`` folder
-  of a log.  A replayed micro-batch rewrites the same folder, so replays are
-  harmless, and readers resolve the log per key (counts only grow, so the
-  current count is the maximum; change winners are resolved by their
-  ``(changed_at, change_id)`` order).
+  micro-batch appends the keys it changed, tagged with its batch id, to a
+  log.  Readers resolve the log per key with an idempotent rule (counts
+  only grow, so the current count is the maximum; change winners are
+  resolved by their ``(changed_at, change_id)`` order), so a replayed or
+  interrupted micro-batch changes nothing and nothing is ever deleted.
 
 State for "seen review ids" and for counts lives in the state store; with a
 large key space, configure the RocksDB state store provider.
@@ -66,10 +66,15 @@ def to_parquet(stream: DataFrame, sink: str, checkpoint: str, available_now: boo
 
 
 def to_epoch_log(stream: DataFrame, log: str, checkpoint: str, available_now: bool = True):
-    """Write each micro-batch's updated rows to ``log/epoch=<id>`` (replays overwrite their own folder)."""
+    """Append each micro-batch's updated rows, tagged with the batch id, to a log folder.
+
+    A replayed micro-batch appends the same rows again; readers resolve
+    the log per key with an order-insensitive, idempotent rule, so repeats
+    (and rows of an interrupted attempt) change nothing.
+    """
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{log}/epoch={epoch_id}")
+        batch.withColumn("epoch", F.lit(epoch_id).cast("bigint")).write.mode("append").parquet(log)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)

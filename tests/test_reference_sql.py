@@ -49,15 +49,16 @@ def test_job_matches_reference_sql(spark, job, sql_name, scale):
     assert diff(got, expected) == ""
 
 
-def test_reviews_upsert_is_idempotent(spark, scratch_dir):
+def test_reviews_upsert_is_idempotent(spark):
     from sentimill.sources.tables import review_changes
 
     tables = data_dir("odd")
-    first = spark_rows(history_jobs.reviews_upsert(spark, tables))
-    from sentimill.plans.storage import output_path
+    first = history_jobs.reviews_upsert(spark, tables)
+    again = history_jobs.apply_changes(spark, first, review_changes(spark, tables), tables)
+    assert diff(spark_rows(again), spark_rows(first)) == ""
+    from sentimill.plans.storage import read_latest
 
-    again = history_jobs.apply_changes_in_place(spark, output_path(spark, "reviews", tables), review_changes(spark, tables))
-    assert diff(spark_rows(again), first) == ""
+    assert diff(spark_rows(read_latest(spark, "reviews", tables)), spark_rows(first)) == ""
 
 
 @pytest.mark.parametrize(
