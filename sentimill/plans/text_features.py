@@ -50,9 +50,11 @@ def tfidf_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     The long-form counts are persisted because they feed both the IDF
     aggregate and the weighting, and stemming should run once.
     """
-    m = _labelled(spark, tables_dir).count()
     counts = FE.hashed_term_counts(stemmed_reviews(spark, tables_dir), keep=["review_id", "label"]).persist()
     try:
+        # Every review has at least one term (an empty review hashes one empty
+        # term), so the reviews in the persisted counts are all the reviews.
+        m = counts.select("review_id").distinct().count()
         idf = FE.idf_table(counts, m)
         weights = FE.tfidf_long(counts, idf, keep=["review_id", "label"])
         cols = weights.select("review_id", F.col("label").cast("int"), "bucket", "weight")

@@ -149,3 +149,15 @@ def test_converged_fit_matches_newton_solution(spark):
     assert np.all(ours[~live] == 0)
     assert np.allclose(ours, b, atol=1e-4, rtol=1e-3)
     assert coef[None] == pytest.approx(w[-1], abs=1e-4)
+
+
+def test_tfidf_features_are_tf_times_idf(spark):
+    tables = data_dir("sf0.01")
+    weights = text_features.tfidf_features(spark, tables)
+    counts = text_features.hashed_term_counts(spark, tables)
+    idf = text_features.idf_table(spark, tables)
+    joined = counts.join(idf, "bucket").join(weights, ["review_id", "bucket"], "full_outer")
+    assert joined.where(F.col("weight").isNull() | F.col("tf").isNull()).count() == 0
+    assert joined.where(F.abs(F.col("weight") - F.col("tf") * F.col("idf")) > 1e-9).count() == 0
+    labels = {r.review_id: r.label for r in weights.select("review_id", "label").distinct().collect()}
+    assert len(labels) == counts.select("review_id").distinct().count()
