@@ -46,6 +46,7 @@ PROFILES = {
 
 
 def get_profile(profile: str | CleanupProfile) -> CleanupProfile:
+    """Look a cleanup profile up by name."""
     if isinstance(profile, CleanupProfile):
         return profile
     try:
@@ -60,6 +61,7 @@ def split_at_commas(gram: Column) -> Column:
 
 
 def has_markup(piece: Column, markup: tuple[str, ...]) -> Column:
+    """True when ``piece`` contains any of the markup substrings."""
     cond = F.lit(False)
     for m in markup:
         cond = cond | piece.contains(m)

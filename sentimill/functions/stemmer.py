@@ -200,6 +200,7 @@ def stem(word: str | None) -> str | None:
 
 
 def stem_list(tokens) -> list | None:
+    """Stems of a list of tokens (``None`` stays ``None``)."""
     if tokens is None:
         return None
     return [stem(t) for t in tokens]

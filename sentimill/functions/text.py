@@ -40,6 +40,7 @@ def default_stopwords(language: str = "english") -> tuple[str, ...]:
 
 
 def lowercase_text(text: Column | str) -> Column:
+    """Lower-case text by Unicode rules."""
     return F.lower(_col(text))
 
 

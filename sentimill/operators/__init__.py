@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators of the review analytics jobs."""

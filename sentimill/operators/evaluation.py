@@ -22,12 +22,14 @@ FOLD_SEED = 42
 
 
 def fold_of(id_col: Column | str, k: int = NUM_FOLDS, seed: int = FOLD_SEED) -> Column:
+    """Fold number in ``[0, k)`` from ``md5("<seed>:<id>")``."""
     c = F.col(id_col) if isinstance(id_col, str) else id_col
     digest = F.md5(F.concat(F.lit(f"{seed}:"), c.cast("string")))
     return (F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") % F.lit(k)).cast("int")
 
 
 def assign_folds(df: DataFrame, k: int = NUM_FOLDS, seed: int = FOLD_SEED, id_col: str = "review_id") -> DataFrame:
+    """Add the ``fold`` column."""
     return df.withColumn("fold", fold_of(id_col, k, seed))
 
 
@@ -49,6 +51,7 @@ def auc_evaluator(score_col: str = "probability", label_col: str = "label") -> B
 
 
 def class_counts(df: DataFrame, label_col: str = "label") -> tuple[int, int]:
+    """Positives and negatives in ``df`` (two numbers)."""
     row = df.agg(
         F.coalesce(F.sum(F.when(F.col(label_col) == 1, 1)), F.lit(0)).alias("p"),
         F.coalesce(F.sum(F.when(F.col(label_col) == 0, 1)), F.lit(0)).alias("n"),

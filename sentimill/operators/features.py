@@ -34,10 +34,12 @@ def classifier_terms(stems_col: str = "stems"):
 
 
 def hashing_tf(num_features: int = NUM_FEATURES, input_col: str = "terms", output_col: str = "tf") -> HashingTF:
+    """MLlib ``HashingTF`` with the given width."""
     return HashingTF(inputCol=input_col, outputCol=output_col, numFeatures=num_features)
 
 
 def add_tf(df: DataFrame, num_features: int = NUM_FEATURES, terms_col: str = "terms", out_col: str = "tf") -> DataFrame:
+    """Add the hashed term-count vector of ``terms_col``."""
     return hashing_tf(num_features, terms_col, out_col).transform(df)
 
 

@@ -37,6 +37,7 @@ def add_filtered(df: DataFrame, text_col: str = "text", stopwords=None) -> DataF
 
 
 def add_stems(df: DataFrame, tokens_col: str = "filtered", out_col: str = "stems") -> DataFrame:
+    """Add the Porter2 stems of ``tokens_col`` (Arrow UDF, memoised per worker)."""
     ship_package(df.sparkSession)
     return df.withColumn(out_col, stem_tokens(tokens_col))
 

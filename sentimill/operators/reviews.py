@@ -82,6 +82,7 @@ def labelled_reviews(raw: DataFrame, label: int | None = None, columns: list[str
 
 
 def filter_by_label(df: DataFrame, label: int) -> DataFrame:
+    """Rows of one sentiment class."""
     return df.where(F.col("label") == label)
 
 
@@ -128,6 +129,7 @@ def _share(num: Column, den: Column) -> Column:
 
 
 def sentiment_by_product(reviews: DataFrame) -> DataFrame:
+    """Per product: reviews, positives, positive share, scored reviews and mean score."""
     g = reviews.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("reviews"),
         F.sum("label").cast("long").alias("positives"),
@@ -142,6 +144,7 @@ def sentiment_by_product(reviews: DataFrame) -> DataFrame:
 
 
 def sentiment_by_category(reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """Per normalised category: reviews, products, positives, positive share and mean score."""
     g = with_category(reviews, products).groupBy("category").agg(
         F.count(F.lit(1)).alias("reviews"),
         F.countDistinct("product_id").alias("products"),
@@ -156,11 +159,13 @@ def sentiment_by_category(reviews: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def month_of(ts: Column | str) -> Column:
+    """First day of the calendar month of a timestamp (wall-clock, so independent of the session time zone)."""
     c = F.col(ts) if isinstance(ts, str) else ts
     return F.trunc(F.to_date(c), "month")
 
 
 def monthly_label_counts(reviews: DataFrame) -> DataFrame:
+    """Reviews per month of writing and label."""
     return (
         reviews.groupBy(month_of("review_time").alias("month"), "label")
         .agg(F.count(F.lit(1)).alias("n"))
@@ -168,6 +173,7 @@ def monthly_label_counts(reviews: DataFrame) -> DataFrame:
 
 
 def user_activity(reviews: DataFrame) -> DataFrame:
+    """Per reviewer activity; one partial aggregate plus one distinct count of products."""
     g = reviews.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("reviews"),
         F.countDistinct("product_id").alias("products"),
@@ -205,6 +211,7 @@ def top_per_group(df: DataFrame, group_cols: list[str], order: list[Column], k:
 
 
 def top_helpful_reviews(reviews: DataFrame, k: int = 3) -> DataFrame:
+    """Top ``k`` reviews per product by helpful votes, then total votes, then smaller id."""
     df = reviews.where(F.col("helpful_yes").isNotNull()).select(
         "product_id", "review_id", "helpful_yes", "helpful_total", "label"
     )

@@ -66,6 +66,7 @@ def _sql_list(words) -> str:
 
 
 def available() -> list[str]:
+    """Names of the reference SQL files."""
     return sorted(os.path.splitext(os.path.basename(p))[0] for p in glob.glob(os.path.join(_HERE, "*.sql")))
 
 

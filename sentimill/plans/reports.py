@@ -55,31 +55,37 @@ def null_score_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sentiment_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product: reviews, positives, positive share, scored reviews and mean parsed score."""
     raw = food_reviews(spark, tables_dir).select("review_id", "product_id", "score")
     return R.sentiment_by_product(R.label_reviews(R.distinct_reviews(raw)))
 
 
 def sentiment_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per normalised catalogue category: reviews, products, positives, positive share, mean score."""
     raw = food_reviews(spark, tables_dir).select("review_id", "product_id", "score")
     return R.sentiment_by_category(R.label_reviews(R.distinct_reviews(raw)), products(spark, tables_dir))
 
 
 def monthly_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews per calendar month of writing and sentiment label (undated reviews form a null month)."""
     raw = food_reviews(spark, tables_dir).select("review_id", "review_time", "score")
     return R.monthly_label_counts(R.label_reviews(R.distinct_reviews(raw)))
 
 
 def user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per reviewer: reviews, products, mean score, positive share, first and last review time."""
     raw = food_reviews(spark, tables_dir).select("review_id", "user_id", "product_id", "score", "review_time")
     return R.user_activity(R.label_reviews(R.distinct_reviews(raw)))
 
 
 def cross_posted_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews one user posted with the same exact text under two or more products."""
     raw = food_reviews(spark, tables_dir).select("review_id", "user_id", "product_id", "text")
     return R.cross_posted_reviews(R.distinct_reviews(raw))
 
 
 def top_helpful_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product, the three reviews the most readers found helpful."""
     raw = food_reviews(spark, tables_dir).select(
         "review_id", "product_id", "helpful_yes", "helpful_total", "score"
     )
@@ -87,6 +93,7 @@ def top_helpful_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per arrival month: rows, rows arriving more than two days after writing, largest delay, undated rows."""
     return R.late_arrivals(food_reviews(spark, tables_dir))
 
 

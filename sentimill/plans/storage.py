@@ -27,6 +27,7 @@ WAREHOUSE_CONF = "spark.sentimill.warehouse"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
+    """The cluster checkpoint folder; raises if unset."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         raise RuntimeError(
@@ -36,11 +37,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def warehouse(spark: SparkSession) -> str:
+    """Root folder of published tables, models and stream runs."""
     explicit = spark.conf.get(WAREHOUSE_CONF, None)
     return explicit.rstrip("/") if explicit else f"{checkpoint_root(spark)}/sentimill"
 
 
 def source_key(tables_dir: str) -> str:
+    """Short digest naming an input folder."""
     return hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
 
 
@@ -50,10 +53,12 @@ def new_run_id() -> str:
 
 
 def table_root(spark: SparkSession, name: str, tables_dir: str) -> str:
+    """Folder holding every version of a published table."""
     return f"{warehouse(spark)}/tables/{name}/{source_key(tables_dir)}"
 
 
 def model_root(spark: SparkSession, name: str, tables_dir: str) -> str:
+    """Folder holding every version of a saved model."""
     return f"{warehouse(spark)}/models/{name}/{source_key(tables_dir)}"
 
 
@@ -90,6 +95,7 @@ def save_model(model, spark: SparkSession, name: str, tables_dir: str) -> str:
 
 
 def latest_model_path(spark: SparkSession, name: str, tables_dir: str) -> str | None:
+    """Path of the newest saved version of a model, or ``None``."""
     try:
         registry = spark.read.parquet(f"{model_root(spark, name, tables_dir)}/registry")
     except AnalysisException:

@@ -29,37 +29,45 @@ def _changes_stream(spark: SparkSession, folder: str, max_files_per_trigger: int
 
 
 def run_dedupe(spark, source_dir, sink, checkpoint, max_files_per_trigger=None):
+    """Stream review records from ``source_dir`` into ``sink`` with redeliveries dropped."""
     return S.to_parquet(S.dedupe_reviews(_reviews_stream(spark, source_dir, max_files_per_trigger)), sink, checkpoint)
 
 
 def run_reviews_to_table(spark, source_dir, sink, checkpoint, max_files_per_trigger=None):
+    """Stream review records into the canonical review table at ``sink``."""
     return S.to_parquet(S.canonical_stream(_reviews_stream(spark, source_dir, max_files_per_trigger)), sink, checkpoint)
 
 
 def run_label_counts(spark, source_dir, log, checkpoint, max_files_per_trigger=None):
+    """Maintain running label counts in the log at ``log``."""
     return S.to_epoch_log(S.label_count_stream(_reviews_stream(spark, source_dir, max_files_per_trigger)), log, checkpoint)
 
 
 def run_positive_phrase_counts(spark, source_dir, log, checkpoint, max_files_per_trigger=None):
+    """Maintain running strict-profile phrase counts of positive reviews in ``log``."""
     stream = S.positive_phrase_count_stream(_reviews_stream(spark, source_dir, max_files_per_trigger))
     return S.to_epoch_log(stream, log, checkpoint)
 
 
 def run_class_phrase_counts(spark, source_dir, log, checkpoint, max_files_per_trigger=None):
+    """Maintain running phrase counts per label and profile in ``log``."""
     stream = S.class_phrase_count_stream(_reviews_stream(spark, source_dir, max_files_per_trigger))
     return S.to_epoch_log(stream, log, checkpoint)
 
 
 def run_windowed_label_counts(spark, source_dir, log, checkpoint, max_files_per_trigger=None, delay="3 days"):
+    """Maintain daily label counts by writing time, with a watermark of ``delay``."""
     stream = S.windowed_label_count_stream(_reviews_stream(spark, source_dir, max_files_per_trigger), delay)
     return S.to_epoch_log(stream, log, checkpoint)
 
 
 def run_score(spark, source_dir, sink, checkpoint, model, max_files_per_trigger=None):
+    """Score each newly arriving review once with ``model`` into ``sink``."""
     return S.to_parquet(S.score_stream(_reviews_stream(spark, source_dir, max_files_per_trigger), model), sink, checkpoint)
 
 
 def run_change_winners(spark, source_dir, log, checkpoint, max_files_per_trigger=None):
+    """Maintain the winning change per review from the change feed in ``log``."""
     stream = S.change_winner_stream(_changes_stream(spark, source_dir, max_files_per_trigger))
     return S.to_epoch_log(stream, log, checkpoint)
 

@@ -29,6 +29,7 @@ def build_session(
     checkpoint_dir: str | None = None,
     driver_memory: str = "8g",
 ) -> SparkSession:
+    """A local or cluster session configured for these jobs."""
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)

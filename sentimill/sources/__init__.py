@@ -1,0 +1 @@
+"""Readers for the raw review tables and landed CSV files."""

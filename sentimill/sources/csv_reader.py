@@ -24,6 +24,7 @@ def read_reviews_csv(
     columns: tuple[str, ...] = ("Text", "Score"),
     **options,
 ) -> DataFrame:
+    """Read review CSV files; see the module notes for the defaults."""
     reader = spark.read.option("header", True).option("mode", mode).option("columnPruning", False)
     if schema is None:
         reader = reader.option("inferSchema", True)

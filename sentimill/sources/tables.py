@@ -35,6 +35,7 @@ SCHEMAS = {
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of a named table in ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -44,16 +45,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def food_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw review export."""
     return read_table(spark, tables_dir, "food_reviews")
 
 
 def products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The product catalogue."""
     return read_table(spark, tables_dir, "products")
 
 
 def review_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The review change feed."""
     return read_table(spark, tables_dir, "review_changes")
 
 
 def review_csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The physical lines of landed CSV review files."""
     return read_table(spark, tables_dir, "review_csv_lines")

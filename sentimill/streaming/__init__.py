@@ -1,0 +1 @@
+"""Structured Streaming building blocks for the review jobs."""

@@ -101,22 +101,26 @@ def canonical_stream(stream: DataFrame) -> DataFrame:
 
 
 def label_count_stream(stream: DataFrame) -> DataFrame:
+    """Running reviews per label over newly seen reviews."""
     reviews = R.label_reviews(dedupe_reviews(stream.select("review_id", "score")))
     return reviews.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
 
 
 def read_label_counts(spark: SparkSession, log: str) -> DataFrame:
+    """Current label counts from a count log."""
     rows = read_log(spark, log, "label int, n bigint")
     return rows.groupBy("label").agg(F.max("n").alias("n"))
 
 
 def positive_phrase_count_stream(stream: DataFrame, profile: str = "strict") -> DataFrame:
+    """Running phrase counts of newly seen positive reviews."""
     reviews = R.label_reviews(dedupe_reviews(stream.select("review_id", "score", "text")))
     occ = P.phrase_occurrences(add_filtered(reviews.where(F.col("label") == 1)), profile)
     return P.phrase_counts(occ)
 
 
 def read_phrase_counts(spark: SparkSession, log: str, keys: tuple[str, ...] = ("phrase",)) -> DataFrame:
+    """Current phrase counts from a count log."""
     schema = ", ".join(f"{k} {'int' if k == 'label' else 'string'}" for k in keys) + ", n bigint"
     rows = read_log(spark, log, schema)
     return rows.groupBy(*keys).agg(F.max("n").alias("n"))
@@ -151,6 +155,7 @@ def utc_instant(ts, data_type):
 
 
 def read_windowed_counts(spark: SparkSession, log: str) -> DataFrame:
+    """Current daily counts from a count log."""
     rows = read_log(spark, log, "day date, positives bigint, negatives bigint")
     return rows.groupBy("day").agg(F.max("positives").alias("positives"), F.max("negatives").alias("negatives"))
 
