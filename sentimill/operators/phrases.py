@@ -114,3 +114,23 @@ def phrase_lift(counts: DataFrame, min_total: int = 20) -> DataFrame:
     kept = per_phrase.where((F.col("n1") + F.col("n0")) >= min_total)
     lift = F.ln(((F.col("n1") + 1) / F.lit(n1_total + 1)) / ((F.col("n0") + 1) / F.lit(n0_total + 1)))
     return kept.select("phrase", "n1", "n0", lift.alias("lift"))
+
+
+def lexicon_scores(occurrences: DataFrame, lexicon: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Score reviews by the mean lift of their phrases found in a phrase lexicon.
+
+    ``occurrences`` holds ``review_id, phrase``; ``lexicon`` holds
+    ``phrase, lift``; ``reviews`` holds ``review_id, label``.  Reviews with no
+    lexicon phrase score 0 (no evidence either way).  Returns
+    ``review_id, label, matched, score``.
+    """
+    hits = occurrences.join(lexicon.select("phrase", "lift"), "phrase")
+    per_review = hits.groupBy("review_id").agg(
+        F.count(F.lit(1)).alias("matched"), F.avg("lift").alias("score")
+    )
+    scored = reviews.select("review_id", "label").join(per_review, "review_id", "left")
+    return scored.select(
+        "review_id", "label",
+        F.coalesce("matched", F.lit(0)).cast("long").alias("matched"),
+        F.coalesce("score", F.lit(0.0)).alias("score"),
+    )

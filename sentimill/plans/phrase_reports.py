@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from sentimill.functions.phrases import underscore_phrase, word_count
 from sentimill.operators import phrases as P
 from sentimill.operators import reviews as R
+from sentimill.operators.evaluation import assign_folds, roc_auc
 from sentimill.operators.normalize import add_filtered, add_stems
 from sentimill.operators.sketches import heavy_hitters
 from sentimill.plans.storage import publish
@@ -151,3 +152,33 @@ def approx_heavy_hitter_phrases(spark: SparkSession, tables_dir: str) -> DataFra
     """Strict positive phrases above 1/1000 of all occurrences, counts over-estimated by at most 1/2000."""
     occ = class_phrases(spark, tables_dir, 1, "strict")
     return heavy_hitters(occ, "phrase", report_fraction=1 / 1000, error_fraction=1 / 2000)
+
+
+def phrase_lexicon_auc(spark: SparkSession, tables_dir: str, test_folds: tuple[int, ...] = (7, 8, 9), min_total: int = 20) -> DataFrame:
+    """How well a phrase lexicon alone separates the classes, as a transparent baseline for the classifier.
+
+    The lexicon is the light-profile phrase lift learned on the training
+    folds only (folds 0-6 of ``fold_assignment``); every review is scored by
+    the mean lift of its phrases found in the lexicon (0 when none is).
+    One row per split: reviews, reviews with at least one lexicon phrase,
+    and the exact ROC AUC of the score against the label.
+    """
+    reviews = assign_folds(R.labelled_reviews(food_reviews(spark, tables_dir), None, ["review_id", "text", "score"]))
+    reviews = add_filtered(reviews).persist()
+    try:
+        occ = P.phrase_occurrences(reviews, "light", keep=("review_id", "label", "fold"))
+        is_test = F.col("fold").isin(list(test_folds))
+        train_counts = P.phrase_counts(occ.where(~is_test), by=("label",))
+        lexicon = P.phrase_lift(train_counts, min_total)
+        rows = []
+        for split, cond in (("train", ~is_test), ("test", is_test)):
+            scored = P.lexicon_scores(occ.where(cond), lexicon, reviews.where(cond)).persist()
+            agg = scored.agg(
+                F.count(F.lit(1)).alias("reviews"), F.sum((F.col("matched") > 0).cast("long")).alias("covered")
+            ).first()
+            auc = roc_auc(scored.select("score", F.col("label").cast("double").alias("label")), "score", "label")
+            rows.append((split, int(agg["reviews"]), int(agg["covered"] or 0), auc))
+            scored.unpersist()
+    finally:
+        reviews.unpersist()
+    return spark.createDataFrame(rows, "split string, reviews bigint, covered bigint, auc double")

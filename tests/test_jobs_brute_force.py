@@ -119,3 +119,36 @@ def test_quick_fit_signs_mostly_agree_with_converged_fit(spark):
     strong = [b for b in range(1000) if abs(full[b]) > 0.05]
     agree = sum(np.sign(quick[b]) == np.sign(full[b]) for b in strong)
     assert strong and agree >= 0.8 * len(strong)
+
+
+def test_phrase_lexicon_separates_held_out_reviews(spark):
+    from sentimill.operators import phrases as P
+    from sentimill.operators.evaluation import roc_auc
+    from sentimill.operators.normalize import add_filtered
+
+    # Made-up reviews: praise and complaint phrases that carry the label, plus filler.
+    rows = []
+    for i in range(60):
+        label = i % 2
+        text = ("great tea lovely cup " if label else "awful tea stale cup ") + "plain words here"
+        rows.append((i, label, 0 if i < 40 else 9, text))
+    rows.append((100, 1, 9, "unrelated words only"))
+    reviews = add_filtered(spark.createDataFrame(rows, "review_id long, label int, fold int, text string"))
+    occ = P.phrase_occurrences(reviews, "light", keep=("review_id", "label", "fold"))
+    lexicon = P.phrase_lift(P.phrase_counts(occ.where("fold = 0"), by=("label",)), min_total=5)
+    held_out = reviews.where("fold = 9")
+    scored = P.lexicon_scores(occ.where("fold = 9"), lexicon, held_out)
+    got = {r.review_id: r for r in scored.collect()}
+    assert len(got) == 21 and got[100].matched == 0 and got[100].score == 0.0
+    pairs = scored.where("review_id != 100").select("score", F.col("label").cast("double").alias("label"))
+    assert roc_auc(pairs, "score", "label") == 1.0
+
+
+def test_phrase_lexicon_auc_job(spark):
+    tables = data_dir("sf0.01")
+    rows = {r.split: r for r in phrase_reports.phrase_lexicon_auc(spark, tables).collect()}
+    assert set(rows) == {"train", "test"}
+    total = spark.read.parquet(f"{tables}/food_reviews.parquet").select("review_id").distinct().count()
+    assert rows["train"].reviews + rows["test"].reviews == total
+    for r in rows.values():
+        assert 0 <= r.covered <= r.reviews and 0.0 <= r.auc <= 1.0
