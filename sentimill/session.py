@@ -61,5 +61,10 @@ def ship_package(spark: SparkSession) -> None:
     with _lock:
         if spark.conf.get(_SHIPPED_CONF, "false") == "true":
             return
-        spark.sparkContext.addFile(_PACKAGE_DIR, recursive=True)
+        try:
+            spark.sparkContext.addFile(_PACKAGE_DIR, recursive=True)
+        except Exception as exc:
+            # Another session on the same context may have registered it already.
+            if "already" not in str(exc).lower():
+                raise
         spark.conf.set(_SHIPPED_CONF, "true")
