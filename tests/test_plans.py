@@ -1,11 +1,17 @@
 """Physical plans keep the properties the jobs rely on at scale."""
 
+import contextlib
+import io
+
 from compare import data_dir
 from sentimill.plans import phrase_reports, reports
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()
 
 
 def test_top_bigrams_is_take_ordered_and_jvm_only(spark):
@@ -19,7 +25,7 @@ def test_top_bigrams_is_take_ordered_and_jvm_only(spark):
 
 def test_scan_reads_only_needed_columns(spark):
     df = phrase_reports.top_negative_bigrams(spark, data_dir("sf0.001"))
-    text = df._jdf.queryExecution().executedPlan().toString()
+    text = _plan(df)
     assert "review_id" in text and "profile_name" not in text and "summary" not in text
 
 
