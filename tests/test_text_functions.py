@@ -146,3 +146,22 @@ def test_stem_udf_keeps_order_and_repeats(spark):
     df = spark.createDataFrame([(["tastes", "", "tastes", "running"],), ([],)], "filtered array<string>")
     got = [r.stems for r in add_stems(df).collect()]
     assert got == [["tast", "", "tast", "run"], []]
+
+
+def test_tokenize_and_stopwords_match_ml_on_generated_text(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    alphabet = st.sampled_from(list("abAB é,.!'\t\n\r\x0b\x0c\xa0") + ["the", "Not", "don't", "tea", "  "])
+    texts = st.lists(st.lists(alphabet, max_size=12).map("".join), min_size=50, max_size=120)
+
+    @settings(max_examples=4, deadline=None)
+    @given(texts)
+    def check(batch):
+        df = spark.createDataFrame(list(enumerate(batch)), "id int, text string")
+        ours = df.select("id", tokenize("text").alias("a"), remove_stopwords(tokenize("text")).alias("fa"))
+        ml = StopWordsRemover(inputCol="b", outputCol="fb").transform(Tokenizer(inputCol="text", outputCol="b").transform(df))
+        bad = ours.join(ml, "id").where((F.col("a") != F.col("b")) | (F.col("fa") != F.col("fb")))
+        assert bad.count() == 0
+
+    check()
