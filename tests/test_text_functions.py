@@ -165,3 +165,38 @@ def test_tokenize_and_stopwords_match_ml_on_generated_text(spark):
         assert bad.count() == 0
 
     check()
+
+
+def _strict_reference(piece):
+    import re
+
+    if any(m in piece for m in ("/><", "br", "<", "/>")):
+        return None
+    out = re.sub(r"[^A-Za-z0-9 ]+\Z", "", re.sub(r"^[^A-Za-z0-9 ]+", "", piece.strip(" "))).strip(" ")
+    return out if " " in out else None
+
+
+def _light_reference(piece):
+    if "/><br" in piece:
+        return None
+    out = piece.strip(" ")
+    return out if " " in out else None
+
+
+def test_phrase_cleanup_matches_python_on_generated_pieces(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    chars = st.sampled_from(list("ab Z9*.,!'é<>/") + ["br", "\U0001F600", "/><br", "  "])
+    pieces = st.lists(st.lists(chars, max_size=10).map("".join), min_size=50, max_size=150)
+
+    @settings(max_examples=4, deadline=None)
+    @given(pieces)
+    def check(batch):
+        df = spark.createDataFrame(list(enumerate(batch)), "id int, p string")
+        got = df.select("id", clean_piece(F.col("p"), "strict").alias("s"), clean_piece(F.col("p"), "light").alias("l"))
+        for r in got.collect():
+            assert r.s == _strict_reference(batch[r.id]), batch[r.id]
+            assert r.l == _light_reference(batch[r.id]), batch[r.id]
+
+    check()
