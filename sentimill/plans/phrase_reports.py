@@ -108,28 +108,41 @@ def top_bigrams_per_product(spark: SparkSession, tables_dir: str, k: int = 5) ->
 
 
 def phrase_trend_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monthly counts of the overall top positive phrases."""
+    """Monthly counts of the overall top positive phrases.
+
+    One pass over the text: occurrences are counted per (phrase, month)
+    (undated reviews under a null month, so they still count toward the
+    ranking), the top 100 phrases come from those counts, and the dated
+    months of the top phrases are returned.
+    """
     occ = class_phrases(spark, tables_dir, 1, "strict", keep=("review_time",))
-    top = P.top_phrases(P.phrase_counts(occ), TOP_K).select("phrase")
-    dated = occ.where(F.col("review_time").isNotNull())
-    monthly = dated.join(F.broadcast(top), "phrase").groupBy("phrase", R.month_of("review_time").alias("month"))
-    return monthly.agg(F.count(F.lit(1)).alias("n"))
+    # The (phrase, month) counts feed both the ranking and the output, so
+    # they are materialised once in the checkpoint folder.
+    monthly = occ.groupBy("phrase", R.month_of("review_time").alias("month")).agg(F.count(F.lit(1)).alias("n"))
+    monthly = monthly.checkpoint(eager=True)
+    totals = monthly.groupBy("phrase").agg(F.sum("n").cast("long").alias("n"))
+    top = P.top_phrases(totals, TOP_K).select("phrase")
+    return monthly.where(F.col("month").isNotNull()).join(F.broadcast(top), "phrase").select("phrase", "month", "n")
 
 
 def phrase_review_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For the top positive and negative phrases: occurrences, reviews and products."""
+    """For the top positive and negative phrases: occurrences, reviews and products.
+
+    One pass over each class's text: occurrences are first counted per
+    (phrase, review), which also gives each phrase's review count and
+    product count, and the top 100 phrases by occurrences are kept.
+    """
     parts = []
     for label, profile in ((1, "strict"), (0, "light")):
         occ = class_phrases(spark, tables_dir, label, profile, keep=("review_id", "product_id"))
-        top = P.top_phrases(P.phrase_counts(occ), TOP_K).select("phrase")
-        hits = occ.join(F.broadcast(top), "phrase")
-        parts.append(
-            hits.groupBy("phrase").agg(
-                F.count(F.lit(1)).alias("n"),
-                F.countDistinct("review_id").alias("reviews"),
-                F.countDistinct("product_id").alias("products"),
-            ).select(F.lit(label).alias("label"), "phrase", "n", "reviews", "products")
+        per_review = occ.groupBy("phrase", "review_id", "product_id").agg(F.count(F.lit(1)).alias("c"))
+        stats = per_review.groupBy("phrase").agg(
+            F.sum("c").cast("long").alias("n"),
+            F.count(F.lit(1)).alias("reviews"),
+            F.countDistinct("product_id").alias("products"),
         )
+        top = P.top_phrases(stats, TOP_K)
+        parts.append(top.select(F.lit(label).alias("label"), "phrase", "n", "reviews", "products"))
     return parts[0].unionByName(parts[1])
 
 
