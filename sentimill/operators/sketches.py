@@ -80,6 +80,9 @@ def heavy_hitters(
     summaries = occurrences.select(F.col(item_col).cast("string").alias(item_col)).mapInPandas(
         _summarise(m, item_col), _SUMMARY_SCHEMA
     )
+    # At most m + 1 rows per partition; materialised once because the totals
+    # and the merged counters both read it.
+    summaries = summaries.checkpoint(eager=True)
     meta = summaries.where(F.col("item").isNull()).agg(
         F.coalesce(F.sum("d"), F.lit(0)).alias("d"), F.coalesce(F.sum("n"), F.lit(0)).alias("n")
     ).first()

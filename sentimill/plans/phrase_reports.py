@@ -149,7 +149,9 @@ def phrase_review_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 def phrase_lift(spark: SparkSession, tables_dir: str, min_total: int = 20) -> DataFrame:
     """Which light-profile phrases lean positive or negative."""
     occ = P.phrase_occurrences(_filtered(spark, tables_dir, None), "light", keep=("label",))
-    return P.phrase_lift(P.phrase_counts(occ, by=("label",)), min_total)
+    # Counts feed both the class totals and the per-phrase lift: materialise once.
+    counts = P.phrase_counts(occ, by=("label",)).checkpoint(eager=True)
+    return P.phrase_lift(counts, min_total)
 
 
 def approx_distinct_phrases(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
@@ -181,7 +183,7 @@ def phrase_lexicon_auc(spark: SparkSession, tables_dir: str, test_folds: tuple[i
     try:
         occ = P.phrase_occurrences(reviews, "light", keep=("review_id", "label", "fold"))
         is_test = F.col("fold").isin(list(test_folds))
-        train_counts = P.phrase_counts(occ.where(~is_test), by=("label",))
+        train_counts = P.phrase_counts(occ.where(~is_test), by=("label",)).checkpoint(eager=True)
         lexicon = P.phrase_lift(train_counts, min_total)
         rows = []
         for split, cond in (("train", ~is_test), ("test", is_test)):
