@@ -81,7 +81,17 @@ def test_time_jobs_ignore_session_time_zone(spark, job, sql_name):
     assert diff(got, duck_rows(duck(tables), reference_sql(sql_name))) == ""
 
 
-def test_review_history_at_larger_scale(spark):
+@pytest.mark.parametrize(
+    "job,sql_name",
+    [
+        (history_jobs.review_history, "review_history"),
+        (phrase_reports.top_positive_bigrams, "top_positive_bigrams"),
+        (phrase_reports.phrase_counts_by_class, "phrase_counts_by_class"),
+        (history_jobs.reviews_upsert, "reviews_upsert"),
+    ],
+    ids=["review_history", "top_positive_bigrams", "phrase_counts_by_class", "reviews_upsert"],
+)
+def test_jobs_at_larger_scale(spark, job, sql_name):
     tables = data_dir("sf0.1")
-    got = spark_rows(history_jobs.review_history(spark, tables))
-    assert diff(got, duck_rows(duck(tables), reference_sql("review_history"))) == ""
+    got = spark_rows(job(spark, tables))
+    assert diff(got, duck_rows(duck(tables), reference_sql(sql_name))) == ""
