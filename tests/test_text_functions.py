@@ -155,7 +155,7 @@ def test_tokenize_and_stopwords_match_ml_on_generated_text(spark):
     alphabet = st.sampled_from(list("abAB é,.!'\t\n\r\x0b\x0c\xa0") + ["the", "Not", "don't", "tea", "  "])
     texts = st.lists(st.lists(alphabet, max_size=12).map("".join), min_size=50, max_size=120)
 
-    @settings(max_examples=4, deadline=None)
+    @settings(max_examples=4, deadline=None, derandomize=True)
     @given(texts)
     def check(batch):
         df = spark.createDataFrame(list(enumerate(batch)), "id int, text string")
@@ -190,7 +190,7 @@ def test_phrase_cleanup_matches_python_on_generated_pieces(spark):
     chars = st.sampled_from(list("ab Z9*.,!'é<>/") + ["br", "\U0001F600", "/><br", "  "])
     pieces = st.lists(st.lists(chars, max_size=10).map("".join), min_size=50, max_size=150)
 
-    @settings(max_examples=4, deadline=None)
+    @settings(max_examples=4, deadline=None, derandomize=True)
     @given(pieces)
     def check(batch):
         df = spark.createDataFrame(list(enumerate(batch)), "id int, p string")
