@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sentimill.plans.storage import checkpoint_root
@@ -35,3 +35,18 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, spread: str, ways:
     salted = rows.withColumn("_way", F.pmod(F.xxhash64(spread), F.lit(ways)).cast("int"))
     copies = groups.withColumn("_way", F.explode(F.sequence(F.lit(0), F.lit(ways - 1))))
     return salted.join(copies, [key, "_way"]).drop("_way")
+
+
+def held_out(key: str) -> Column:
+    """Whether a row is kept from training: a fixed quarter, by a checksum of its key."""
+    return F.crc32(F.col(key).cast("string").cast("binary")) % 4 == 2
+
+
+def sample_keys(labelled: DataFrame, key: str, by: str, most: int) -> DataFrame:
+    """At most ``most`` rows for each value of ``by``, chosen by a hash of ``key``.
+
+    The same keys are chosen however the rows are spread, and no task sends on
+    more than ``most`` rows of a group.
+    """
+    order = Window.partitionBy(by).orderBy(F.xxhash64(key), key)
+    return labelled.withColumn("_nth", F.row_number().over(order)).where(F.col("_nth") <= most).drop("_nth")
