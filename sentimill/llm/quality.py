@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentimill.llm.tables import held_out, sample_keys
@@ -139,21 +139,17 @@ def learn_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     return fit(sample["text"], sample["label"].to_numpy(float))
 
 
-def score_quality(docs: DataFrame, model: FactorisationMachine, text: str = "text", out: str = "score") -> DataFrame:
-    """``docs`` with column ``out``: the probability that a text is of good quality.
-
-    An existing column ``out`` is replaced.  Null and empty texts are scored
-    alike.  Every input row gives one output row.
-    """
-    ship_package(docs.sparkSession)
-    sent = docs.sparkSession.sparkContext.broadcast(model)
+def quality_score(spark: SparkSession, model: FactorisationMachine, text: str = "text") -> Column:
+    """The probability that a text is of good quality, as a column; null and empty texts score alike."""
+    ship_package(spark)
+    sent = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series(sent.value.score(texts))
 
-    return docs.withColumn(out, scored(F.col(text)))
+    return scored(F.col(text))
 
 
 ACCEPTED = 0.7
@@ -163,7 +159,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document, learnt from the labels of three quarters of them."""
     docs = read_table(spark, tables_dir, "documents")
     labels = read_table(spark, tables_dir, "labels").where(~held_out("doc_id"))
-    scored = score_quality(docs.select("doc_id", "text"), learn_quality(docs, labels))
+    scored = docs.select("doc_id", quality_score(spark, learn_quality(docs, labels)).alias("score"))
     return scored.select(
         "doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= ACCEPTED).cast("int").alias("predicted")
     )
