@@ -10,8 +10,8 @@ The files share a few fragments, filled in when a file is loaded:
 
 ``{ws}``         ASCII white space, the tokenizer's separator class
 ``{score_re}``   the lenient score pattern (group 1 is the integer part)
-``{stopwords}``  Spark ML's default English stop-word list, read from the
-                 ``spark-mllib`` jar that ships with PySpark
+``{stopwords}``  Spark ML's default English stop-word list, asked of the
+                 running session
 ``{labelled}``   CTEs ``canonical`` and ``labelled`` (one row per review)
 ``{normalized}`` CTEs ``tokenized`` and ``normalized`` over ``labelled``
 """
@@ -20,8 +20,8 @@ from __future__ import annotations
 
 import glob
 import os
-import zipfile
-from functools import lru_cache
+
+from sentimill.functions.text import default_stopwords
 
 _HERE = os.path.dirname(os.path.abspath(__file__))
 
@@ -48,19 +48,6 @@ NORMALIZED = """tokenized AS (
 )"""
 
 
-@lru_cache(maxsize=None)
-def spark_stopwords(language: str = "english") -> tuple[str, ...]:
-    """The default stop words bundled in PySpark's MLlib jar (no JVM needed)."""
-    import pyspark
-
-    jars = glob.glob(os.path.join(os.path.dirname(pyspark.__file__), "jars", "spark-mllib_*.jar"))
-    if not jars:
-        raise FileNotFoundError("spark-mllib jar not found in the PySpark installation")
-    with zipfile.ZipFile(jars[0]) as zf:
-        text = zf.read(f"org/apache/spark/ml/feature/stopwords/{language}.txt").decode("utf-8")
-    return tuple(w for w in text.split("\n") if w)
-
-
 def _sql_list(words) -> str:
     return "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in words) + "]"
 
@@ -78,5 +65,5 @@ def reference_sql(name: str) -> str:
     return (
         text.replace("{score_re}", SCORE_RE)
         .replace("{ws}", WS)
-        .replace("{stopwords}", _sql_list(spark_stopwords()))
+        .replace("{stopwords}", _sql_list(default_stopwords()))
     )
