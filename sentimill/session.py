@@ -7,13 +7,16 @@ cluster configures none.
 
 ``ship_package`` makes the Python workers able to import this package (the
 stemmer, the CSV record splitter and the sketch summaries run inside Arrow
-UDFs) by distributing the package folder with ``SparkContext.addFile``.
+UDFs) by distributing its modules with ``SparkContext.addPyFile``.
 """
 
 from __future__ import annotations
 
+import glob
 import os
+import tempfile
 import threading
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -54,15 +57,18 @@ def build_session(
 def ship_package(spark: SparkSession) -> None:
     """Make ``sentimill`` importable in Python workers (once per session).
 
-    The package folder is registered with ``SparkContext.addFile``; every
-    executor fetches it into its Spark files folder, which Python workers
-    put on their import path.
+    The package's modules are sent as one zip file, which works in local mode
+    and on clusters alike; Python workers put it on their import path.
     """
     with _lock:
         if spark.conf.get(_SHIPPED_CONF, "false") == "true":
             return
+        modules = os.path.join(tempfile.mkdtemp(prefix="sentimill-modules-"), "sentimill.zip")
+        with zipfile.ZipFile(modules, "w") as packed:
+            for path in sorted(glob.glob(os.path.join(_PACKAGE_DIR, "**", "*.py"), recursive=True)):
+                packed.write(path, os.path.relpath(path, os.path.dirname(_PACKAGE_DIR)))
         try:
-            spark.sparkContext.addFile(_PACKAGE_DIR, recursive=True)
+            spark.sparkContext.addPyFile(modules)
         except Exception as exc:
             # Another session on the same context may have registered it already.
             if "already" not in str(exc).lower():
