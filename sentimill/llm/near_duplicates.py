@@ -5,12 +5,12 @@
    zeros and first mantissa bits of its smallest hash.
 2. Equal sets form one class, so exact copies never meet in pairs.
 3. Bands of registers are hashed to buckets.  In each bucket all members are
-   compared with a few members picked at random (its landmarks), never all
-   with all.  A pair goes on if the Jaccard similarity estimated from the
+   compared with a few of them (its landmarks), never all with all.  A pair goes on if the Jaccard similarity estimated from the
    sketches, corrected for chance collisions, is not clearly too low, and
    counts as a link only if the full sets confirm it.
 4. Linked documents form components.  Buckets that still hold several
-   components are searched again with new landmarks, until a search finds no link.
+   components are searched again with new landmarks, until two searches in a
+   row find no link.  No pair is compared twice.
 
 With 20 bands of 4 registers, documents at a similarity of exactly 0.8 share
 no band in 3 of 100,000 cases, and more similar ones less often.
@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sentimill.llm.tables import join_groups, written
@@ -32,13 +32,14 @@ from sentimill.sources.tables import read_table
 
 BANDS, ROWS = 20, 4
 REGISTERS = BANDS * ROWS
-LANDMARKS = 3
+LANDMARKS = 4
+PATIENCE = 1
 MANTISSA_BITS = 10
 HASH_BITS = 40
 # Two unrelated minima agree in their leading zeros about once in three, and then by chance in the mantissa.
 CHANCE = 1 / (3 * 2**MANTISSA_BITS)
-# How far below the threshold an estimate may lie: over four standard errors at 80 registers.
-SLACK = 0.2
+# How far below the threshold an estimate may lie: over three standard errors at 80 registers.
+SLACK = 0.15
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -117,29 +118,39 @@ def shingle_sets(docs: DataFrame, key: str, text: str, size: int) -> DataFrame:
     return rows.mapInPandas(work, f"doc {kind}, shingles array<long>")
 
 
-def bands(classes: DataFrame) -> DataFrame:
-    """``band, doc, component``: one row for each band of each sketch."""
-    keys = F.transform(
-        F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda b: F.xxhash64(b, F.slice("registers", b * ROWS + 1, ROWS))
-    )
-    return classes.select(F.explode(keys).alias("band"), "doc", "component")
+def shared_buckets(classes: DataFrame) -> DataFrame:
+    """``band, doc, crowd``: the buckets of each sketch that hold other sketches too.
+
+    ``crowd`` counts the members of all buckets of a document.  The text from which
+    many others were edited shares most buckets with them and has the largest.
+    """
+    keys = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda b: F.xxhash64(b, F.slice("registers", b * ROWS + 1, ROWS)))
+    rows = classes.select(F.explode(keys).alias("band"), "doc")
+    full = rows.groupBy("band").agg(F.count("*").alias("n")).where(F.col("n") > 1)
+    met = join_groups(rows, full, "band", "doc")
+    return met.select("band", "doc", F.sum("n").over(Window.partitionBy("doc")).alias("crowd"))
 
 
-def candidate_pairs(rows: DataFrame, attempt: int) -> DataFrame:
+def candidate_pairs(members: DataFrame, attempt: int) -> DataFrame:
     """``a, b``: members of each bucket with its landmarks of another component, each pair once.
 
-    Landmarks are the members with the smallest hashes under a few seeds.
-    They come from an aggregation that is summed up before the shuffle.
+    ``members`` has ``band, doc, component, crowd``.  Landmarks are the members that come
+    first in a random order; in the first search, the one with the largest ``crowd`` is
+    one of them.  All buckets use the same orders, so a large group meets the same few
+    landmarks in every band.  They come from an aggregation that is summed up before the shuffle.
     """
-    member = F.struct("doc", "component")
-    landmarks = [F.min_by(member, F.xxhash64("doc", "band", F.lit(attempt * LANDMARKS + k))).alias(f"m{k}") for k in range(LANDMARKS)]
+    names = [f"m{k}" for k in range(LANDMARKS)]
+    orders = [F.struct(F.lit(0), F.xxhash64("doc", F.lit(attempt * LANDMARKS + k))) for k in range(LANDMARKS)]
+    if attempt == 0:
+        orders[0] = F.struct(-F.col("crowd"), F.xxhash64("doc"))
+    first = [F.min_by(F.struct("doc", "component"), order).alias(name) for name, order in zip(names, orders)]
     buckets = (
-        rows.groupBy("band")
-        .agg(*landmarks, F.min("component").alias("low"), F.max("component").alias("high"))
+        members.groupBy("band")
+        .agg(*first, F.min("component").alias("low"), F.max("component").alias("high"))
         .where(F.col("low") < F.col("high"))
-        .select("band", F.array_distinct(F.array(*(f"m{k}" for k in range(LANDMARKS)))).alias("landmarks"))
+        .select("band", F.array_distinct(F.array(*names)).alias("landmarks"))
     )
-    met = join_groups(rows, buckets, "band", "doc").select("doc", "component", F.explode("landmarks").alias("mark"))
+    met = join_groups(members, buckets, "band", "doc").select("doc", "component", F.explode("landmarks").alias("mark"))
     return (
         met.where(F.col("component") != F.col("mark.component"))
         .select(F.least("doc", "mark.doc").alias("a"), F.greatest("doc", "mark.doc").alias("b"))
@@ -153,21 +164,23 @@ def estimated_jaccard(a: Column, b: Column) -> Column:
     return (equal / REGISTERS - CHANCE) / (1 - CHANCE)
 
 
-def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
+def likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` whose sketches don't rule out the similarity."""
+    side = lambda name: classes.select(F.col("doc").alias(name), F.col("registers").alias(f"of_{name}"))
+    close = estimated_jaccard(F.col("of_a"), F.col("of_b")) >= percent / 100 - SLACK
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(close).select("a", "b")
+
+
+def confirmed(pairs: DataFrame, docs: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
     """Those of ``pairs`` whose full shingle sets are similar enough."""
-    side = lambda table, name, value: table.select(F.col("doc").alias(name), F.col(value).alias(f"{name}_{value}"))
-    near = (
-        pairs.join(side(classes, "a", "registers"), "a")
-        .join(side(classes, "b", "registers"), "b")
-        .where(estimated_jaccard(F.col("a_registers"), F.col("b_registers")) >= percent / 100 - SLACK)
-        .select("a", "b")
-    )
-    near = written(near, "pairs")
-    wanted = near.select(F.explode(F.array("a", "b")).alias(key)).distinct()
-    sets = written(shingle_sets(docs.select(key, text).join(wanted, key, "left_semi"), key, text, size).dropDuplicates(["doc"]), "shingles")
-    common = F.size(F.array_intersect("a_shingles", "b_shingles"))
-    union = F.size("a_shingles") + F.size("b_shingles") - common
-    return near.join(side(sets, "a", "shingles"), "a").join(side(sets, "b", "shingles"), "b").where(100 * common >= percent * union).select("a", "b")
+    # Written first, so that a short list is broadcast and the texts stay where they are.
+    wanted = written(pairs.select(F.explode(F.array("a", "b")).alias(key)).distinct(), "compared")
+    texts = docs.select(key, text).join(wanted, key, "left_semi")
+    sets = written(shingle_sets(texts, key, text, size), "shingles").dropDuplicates(["doc"])
+    side = lambda name: sets.select(F.col("doc").alias(name), F.col("shingles").alias(f"of_{name}"))
+    common = F.size(F.array_intersect("of_a", "of_b"))
+    union = F.size("of_a") + F.size("of_b") - common
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(100 * common >= percent * union).select("a", "b")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -216,16 +229,21 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     classes = written(
         shared.groupBy("same").agg(F.min("doc").alias("doc"), F.any_value("registers").alias("registers"), F.count("*").alias("copies")), "classes"
     )
-    placed = classes.withColumn("component", F.col("doc"))
-    links, attempt = None, 0
-    while True:
-        found = written(confirmed(candidate_pairs(bands(placed), attempt), classes, docs, key, text, size, percent), "links")
-        if found.isEmpty():
-            break
-        links = found if links is None else links.union(found)
-        groups = components(links)
-        placed = classes.join(groups, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
-        placed, attempt = written(placed, "components"), attempt + 1
+    buckets = written(shared_buckets(classes), "buckets")
+    placed, links, compared, attempt, idle = classes.withColumn("component", F.col("doc")), None, None, 0, 0
+    while idle < PATIENCE:
+        pairs = candidate_pairs(buckets.join(placed.select("doc", "component"), "doc"), attempt)
+        if compared is not None:
+            pairs = pairs.join(compared, ["a", "b"], "left_anti")
+        pairs, attempt = written(likely(pairs, classes, percent), "pairs"), attempt + 1
+        compared = pairs if compared is None else compared.union(pairs)
+        found = None if pairs.isEmpty() else written(confirmed(pairs, docs, key, text, size, percent), "links")
+        if found is None or found.isEmpty():
+            idle += 1
+            continue
+        links, idle = found if links is None else links.union(found), 0
+        placed = classes.join(components(links), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
+        placed = written(placed, "components")
     # Exact copies look up their class; documents of their own are their own component.
     many = placed.where((F.col("copies") > 1) | (F.col("component") != F.col("doc"))).select("same", "component")
     moved = join_groups(shared.select("same", "doc"), many, "same", "doc").select("doc", "component").distinct()

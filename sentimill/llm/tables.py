@@ -26,7 +26,7 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, key: str, spread: str, ways: int = 32) -> DataFrame:
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, spread: str, ways: int = 8) -> DataFrame:
     """Inner join of many rows with one narrow row per ``key``, however large a group is.
 
     A hot key's rows are dealt over ``ways`` tasks by the hash of column
