@@ -9,8 +9,8 @@
    sketches, corrected for chance collisions, is not clearly too low, and
    counts as a link only if the full sets confirm it.
 4. Linked documents form components.  Buckets that still hold several
-   components are searched again with new landmarks, until two searches in a
-   row find no link.  No pair is compared twice.
+   components are searched again with new landmarks, until a search adds less
+   than a thousandth to the links.  No pair is compared twice.
 
 With 20 bands of 4 registers, documents at a similarity of exactly 0.8 share
 no band in 3 of 100,000 cases, and more similar ones less often.
@@ -32,8 +32,11 @@ from sentimill.sources.tables import read_table
 
 BANDS, ROWS = 20, 4
 REGISTERS = BANDS * ROWS
-LANDMARKS = 4
-PATIENCE = 1
+LANDMARKS = 2
+# A search that adds a smaller share of links than this is the last.
+SETTLED = 0.001
+# So many keys, at most, are sent to all tasks to pick out texts; for more, the texts are shuffled.
+BROADCAST_KEYS = 1_000_000
 MANTISSA_BITS = 10
 HASH_BITS = 40
 # Two unrelated minima agree in their leading zeros about once in three, and then by chance in the mantissa.
@@ -173,9 +176,9 @@ def likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
 
 def confirmed(pairs: DataFrame, docs: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
     """Those of ``pairs`` whose full shingle sets are similar enough."""
-    # Written first, so that a short list is broadcast and the texts stay where they are.
     wanted = written(pairs.select(F.explode(F.array("a", "b")).alias(key)).distinct(), "compared")
-    texts = docs.select(key, text).join(wanted, key, "left_semi")
+    few = wanted.count() <= BROADCAST_KEYS
+    texts = docs.select(key, text).join(F.broadcast(wanted) if few else wanted, key, "left_semi")
     sets = written(shingle_sets(texts, key, text, size), "shingles").dropDuplicates(["doc"])
     side = lambda name: sets.select(F.col("doc").alias(name), F.col("shingles").alias(f"of_{name}"))
     common = F.size(F.array_intersect("of_a", "of_b"))
@@ -212,6 +215,16 @@ def components(links: DataFrame) -> DataFrame:
         state = now
 
 
+def joined(placed: DataFrame, links: DataFrame) -> DataFrame:
+    """``placed`` after ``links`` between documents have joined their components."""
+    side = lambda name: placed.select(F.col("doc").alias(name), F.col("component").alias(f"of_{name}"))
+    ties = links.join(side("a"), "a").join(side("b"), "b")
+    groups = components(ties.select(F.least("of_a", "of_b").alias("a"), F.greatest("of_a", "of_b").alias("b")).distinct())
+    renamed = written(groups.select(F.col("doc").alias("component"), F.col("component").alias("smaller")), "renamed")
+    moved = placed.join(renamed, "component", "left").withColumn("component", F.coalesce("smaller", "component"))
+    return moved.select(placed.columns)
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
     """Groups of near-duplicates: ``key, n_shingles, component_id, kept``.
 
@@ -230,20 +243,19 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
         shared.groupBy("same").agg(F.min("doc").alias("doc"), F.any_value("registers").alias("registers"), F.count("*").alias("copies")), "classes"
     )
     buckets = written(shared_buckets(classes), "buckets")
-    placed, links, compared, attempt, idle = classes.withColumn("component", F.col("doc")), None, None, 0, 0
-    while idle < PATIENCE:
+    placed, compared, attempt = classes.withColumn("component", F.col("doc")), None, 0
+    total, new = 0, 1
+    while new > SETTLED * total:
         pairs = candidate_pairs(buckets.join(placed.select("doc", "component"), "doc"), attempt)
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
         pairs, attempt = written(likely(pairs, classes, percent), "pairs"), attempt + 1
-        compared = pairs if compared is None else compared.union(pairs)
-        found = None if pairs.isEmpty() else written(confirmed(pairs, docs, key, text, size, percent), "links")
-        if found is None or found.isEmpty():
-            idle += 1
-            continue
-        links, idle = found if links is None else links.union(found), 0
-        placed = classes.join(components(links), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
-        placed = written(placed, "components")
+        links = written(confirmed(pairs, docs, key, text, size, percent), "links")
+        new = links.count()
+        total += new
+        if new:
+            compared = pairs if compared is None else compared.union(pairs)
+            placed = written(joined(placed, links), "components")
     # Exact copies look up their class; documents of their own are their own component.
     many = placed.where((F.col("copies") > 1) | (F.col("component") != F.col("doc"))).select("same", "component")
     moved = join_groups(shared.select("same", "doc"), many, "same", "doc").select("doc", "component").distinct()
