@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPAN = "struct<start:int,end:int,rank:int,kind:string,value:string>"
-NO_SPANS = F.array().cast(f"array<{SPAN}>")
 _BLOCK = 128
 _serial = itertools.count()
 
@@ -65,7 +64,7 @@ def with_spans(df: DataFrame, out: str, text: str, kind: str, rank: int, pattern
         ),
     )
     return df.withColumn(
-        out, F.when(F.size(found) > 0, F.filter(spans, lambda s: keep(s["value"]))).otherwise(NO_SPANS)
+        out, F.when(F.size(found) > 0, F.filter(spans, lambda s: keep(s["value"]))).otherwise(F.array().cast(f"array<{SPAN}>"))
     ).drop(found, steps)
 
 

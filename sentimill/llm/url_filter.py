@@ -85,13 +85,14 @@ def _strength(level: DataFrame) -> float:
     """How many pages' worth of evidence the parent's share counts for, by the method of moments.
 
     Children that differ no more than chance makes them give the upper limit.
+    One page says nothing about how much children differ, so it doesn't count.
     """
     share, mean = F.col("good") / F.col("labelled"), F.col("parent_share")
-    seen = level.where(F.col("labelled") > 0)
+    seen = level.where(F.col("labelled") > 1)
     row = seen.agg(
         F.sum(F.col("labelled") * (share - mean) ** 2).alias("spread"),
         F.sum(mean * (1 - mean)).alias("chance"),
-        F.sum(F.col("labelled") * mean * (1 - mean)).alias("most"),
+        F.sum((F.col("labelled") - 1) * mean * (1 - mean)).alias("most"),
     ).first()
     between = (row["spread"] or 0.0) - (row["chance"] or 0.0)
     return min(1000.0, max(1.0, (row["most"] or 0.0) / between - 1)) if between > 0 else 1000.0
