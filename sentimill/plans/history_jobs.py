@@ -34,10 +34,10 @@ def apply_changes(spark: SparkSession, current: DataFrame, changes: DataFrame, t
 
 
 def reviews_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Start the review table from the export, then merge the whole change feed into it.
+    """The de-duplicated export with the whole change feed merged into it.
 
-    The first version is the de-duplicated export; the second has every
-    change applied and is the table's current version.
+    Only the merged table is published: readers see the previous version
+    until it is complete, also if the merge fails.
     """
-    start = publish(distinct_reviews(food_reviews(spark, tables_dir)).select(*H.TABLE_COLUMNS), spark, "reviews", tables_dir)
+    start = distinct_reviews(food_reviews(spark, tables_dir)).select(*H.TABLE_COLUMNS)
     return apply_changes(spark, start, review_changes(spark, tables_dir), tables_dir)

@@ -7,7 +7,7 @@ Class filters are applied before de-duplication so they reach the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sentimill.functions.phrases import underscore_phrase, word_count
@@ -146,6 +146,54 @@ def phrase_review_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def history_halves(reviews: DataFrame) -> DataFrame:
+    """``review_id, product_id, late, first_reviews, second_reviews`` of dated reviews.
+
+    A product's reviews, by time and then id, are cut in the middle (the first
+    half is the smaller one); ``late`` marks the second half.  Days are counted
+    first, so only the reviews of the day of the cut are ranked, however many
+    reviews a product has.
+    """
+    dated = reviews.where(F.col("review_time").isNotNull()).withColumn("day", F.to_date("review_time"))
+    per_day = dated.groupBy("product_id", "day").agg(F.count("*").alias("n"))
+    product = Window.partitionBy("product_id")
+    total = F.sum("n").over(product)
+    per_day = per_day.withColumns(
+        {"before": F.sum("n").over(product.orderBy("day")) - F.col("n"), "first": F.floor(total / 2), "second": total - F.floor(total / 2)}
+    ).withColumn("cut", (F.col("before") < F.col("first")) & (F.col("first") < F.col("before") + F.col("n")))
+    placed = dated.join(per_day, ["product_id", "day"])
+    rank = F.row_number().over(Window.partitionBy("product_id").orderBy("review_time", "review_id"))
+    cut = placed.where("cut").withColumn("late", F.col("before") + rank > F.col("first"))
+    rest = placed.where("not cut").withColumn("late", F.col("before") >= F.col("first"))
+    return cut.unionByName(rest).select(
+        "review_id", "product_id", "late", F.col("first").alias("first_reviews"), F.col("second").alias("second_reviews")
+    )
+
+
+def product_phrase_shift(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` phrases per product whose share of reviews changed most between the halves of its history.
+
+    Sizes of shifts are compared as whole numbers: within a product, all have the same denominator.
+    """
+    raw = food_reviews(spark, tables_dir).where(F.col("review_time").isNotNull())
+    halves = history_halves(raw.select("review_id", "product_id", "review_time").distinct()).where(F.col("first_reviews") > 0)
+    texts = add_filtered(raw.select("review_id", "text").distinct())
+    phrases = P.phrase_occurrences(texts, "strict", keep=("review_id",)).distinct()
+    first, second = F.col("first_reviews"), F.col("second_reviews")
+    counts = (
+        phrases.join(halves, "review_id")
+        .groupBy("product_id", "phrase", "first_reviews", "second_reviews")
+        .agg(F.count_if(~F.col("late")).alias("early_n"), F.count_if("late").alias("late_n"))
+        .withColumn("size", F.abs(F.col("late_n") * first - F.col("early_n") * second))
+        .where(F.col("size") > 0)
+    )
+    top = R.top_per_group(counts, ["product_id"], [F.desc("size"), F.asc("phrase")], k, rank_col="rank")
+    early_share, late_share = F.col("early_n") / first, F.col("late_n") / second
+    return top.select(
+        "product_id", "phrase", early_share.alias("first_share"), late_share.alias("second_share"), (late_share - early_share).alias("shift")
+    )
+
+
 def phrase_lift(spark: SparkSession, tables_dir: str, min_total: int = 20) -> DataFrame:
     """Which light-profile phrases lean positive or negative."""
     occ = P.phrase_occurrences(_filtered(spark, tables_dir, None), "light", keep=("label",))

@@ -75,30 +75,38 @@ def publish(df: DataFrame, spark: SparkSession, name: str, tables_dir: str) -> D
 
 
 def read_latest(spark: SparkSession, name: str, tables_dir: str) -> DataFrame | None:
-    """The newest published version of a table, or ``None`` if it was never written."""
-    try:
-        versions = spark.read.parquet(table_root(spark, name, tables_dir))
-    except AnalysisException:
-        return None
-    newest = versions.agg(F.max("run")).first()[0]
-    return versions.where(F.col("run") == newest).drop("run")
+    """The newest complete version of a published table, even if it has no rows, or ``None`` if there is none.
+
+    A version counts once its write has been committed, which the ``_SUCCESS`` file shows.
+    """
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table_root(spark, name, tables_dir)}/run=*/_SUCCESS")
+    store = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    runs = sorted(str(found.getPath().getParent()) for found in store.globStatus(marks) or [])
+    return spark.read.parquet(runs[-1]) if runs else None
+
+
+def input_state(table: DataFrame) -> str:
+    """A digest of a table's files with their sizes and times; it changes when the table does."""
+    files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    row = files.agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64(*files.columns)).alias("state")).first()
+    return f"{row['n']}:{row['state']}"
 
 
-def save_model(model, spark: SparkSession, name: str, tables_dir: str) -> str:
-    """Save a fitted model as a new version and record it in the model's registry table."""
+def save_model(model, spark: SparkSession, name: str, tables_dir: str, inputs: str = "") -> str:
+    """Save a fitted model as a new version and record it, with the state of its inputs, in the model's registry."""
     run = new_run_id()
     root = model_root(spark, name, tables_dir)
     path = f"{root}/run={run}"
     model.write().save(path)
-    spark.createDataFrame([(run, path)], "run string, path string").write.mode("append").parquet(f"{root}/registry")
+    spark.createDataFrame([(run, path, inputs)], "run string, path string, inputs string").write.mode("append").parquet(f"{root}/registry")
     return path
 
 
-def latest_model_path(spark: SparkSession, name: str, tables_dir: str) -> str | None:
-    """Path of the newest saved version of a model, or ``None``."""
+def latest_model_path(spark: SparkSession, name: str, tables_dir: str, inputs: str = "") -> str | None:
+    """Path of the newest version of a model that was fitted on ``inputs``, or ``None``."""
     try:
         registry = spark.read.parquet(f"{model_root(spark, name, tables_dir)}/registry")
     except AnalysisException:
         return None
-    row = registry.orderBy(F.desc("run")).select("path").first()
+    row = registry.where(F.col("inputs") == inputs).orderBy(F.desc("run")).select("path").first()
     return row["path"] if row else None

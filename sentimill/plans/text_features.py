@@ -38,9 +38,14 @@ def hashed_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FE.hashed_term_counts(stemmed_reviews(spark, tables_dir))
 
 
+def _review_count(spark: SparkSession, tables_dir: str) -> int:
+    """Number of reviews; reads and shuffles their ids only."""
+    return food_reviews(spark, tables_dir).select("review_id").distinct().count()
+
+
 def idf_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Document frequency and smoothed IDF of all 1,000 buckets over every review."""
-    m = _labelled(spark, tables_dir).count()
+    m = _review_count(spark, tables_dir)
     return FE.idf_table(FE.hashed_term_counts(stemmed_reviews(spark, tables_dir)), m)
 
 
@@ -52,10 +57,8 @@ def tfidf_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     counts = FE.hashed_term_counts(stemmed_reviews(spark, tables_dir), keep=["review_id", "label"]).persist()
     try:
-        # Every review has at least one term (an empty review hashes one empty
-        # term), so the reviews in the persisted counts are all the reviews.
-        m = counts.select("review_id").distinct().count()
-        idf = FE.idf_table(counts, m)
+        # Reviews of stop words only have no term, but count as documents.
+        idf = FE.idf_table(counts, _review_count(spark, tables_dir))
         weights = FE.tfidf_long(counts, idf, keep=["review_id", "label"])
         cols = weights.select("review_id", F.col("label").cast("int"), "bucket", "weight")
         return publish(cols, spark, "tfidf_features", tables_dir)

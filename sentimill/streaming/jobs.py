@@ -41,10 +41,16 @@ from sentimill.session import ship_package
 def stream_table(
     spark: SparkSession, folder: str, pattern: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files matching ``pattern`` in ``folder``.
+    """Stream a table: the Parquet files matching ``pattern`` in ``folder``.
 
-    The schema is taken from the files already there (footers only).
+    If ``folder`` holds the table as a folder of part files (the pattern
+    without its ``*``), these are streamed.  The schema is taken from the
+    files already there (footers only).
     """
+    table = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{pattern.replace('*', '')}")
+    store = table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if store.exists(table) and store.getFileStatus(table).isDirectory():
+        folder, pattern = str(table), "*.parquet"
     schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
