@@ -84,7 +84,8 @@ def with_near(df: DataFrame, out: str, spans: Column, others: Column, reach: int
 
     An interval join inside the row: both arrays are merged by position, and
     running extremes give each span's nearest neighbour on either side, so a
-    text with very many spans costs no more than in proportion.
+    text with very many spans costs no more than in proportion.  Rows that
+    lack one of the arrays, as most do, skip all steps.
     """
     merged, ends, starts, last, following = (f"_{name}_{next(_serial)}" for name in ("merged", "ends", "starts", "last", "following"))
     far = 1 << 30
@@ -94,7 +95,8 @@ def with_near(df: DataFrame, out: str, spans: Column, others: Column, reach: int
             array, lambda s: F.struct(s["start"].alias("at"), s["end"].alias("to"), F.lit(other).alias("other"), s.alias("span"))
         )
 
-    df = df.withColumn(merged, F.array_sort(F.concat(marked(spans, 0), marked(others, 1))))
+    both = (F.size(spans) > 0) & (F.size(others) > 0)
+    df = df.withColumn(merged, F.when(both, F.array_sort(F.concat(marked(spans, 0), marked(others, 1)))))
     df = df.withColumns(
         {
             ends: F.transform(merged, lambda m: F.when(m["other"] == 1, m["to"]).otherwise(-far)),
@@ -103,12 +105,13 @@ def with_near(df: DataFrame, out: str, spans: Column, others: Column, reach: int
     )
     df = df.withColumns(
         {
-            last: running(F.col(ends), F.lit(-far), lambda a, b: F.greatest(a, b)),
-            following: F.reverse(running(F.col(starts), F.lit(far), lambda a, b: F.least(a, b))),
+            last: F.when(F.col(merged).isNotNull(), running(F.col(ends), F.lit(-far), lambda a, b: F.greatest(a, b))),
+            following: F.when(F.col(merged).isNotNull(), F.reverse(running(F.col(starts), F.lit(far), lambda a, b: F.least(a, b)))),
         }
     )
     close = F.filter(
         F.arrays_zip(F.col(merged).alias("m"), F.col(last).alias("last"), F.col(following).alias("following")),
         lambda z: (z["m"]["other"] == 0) & ((z["m"]["at"] - z["last"] <= reach) | (z["following"] - z["m"]["to"] <= reach)),
     )
-    return df.withColumn(out, F.transform(close, lambda z: z["m"]["span"])).drop(merged, ends, starts, last, following)
+    found = F.when(F.col(merged).isNotNull(), F.transform(close, lambda z: z["m"]["span"])).otherwise(F.array().cast(f"array<{SPAN}>"))
+    return df.withColumn(out, found).drop(merged, ends, starts, last, following)
