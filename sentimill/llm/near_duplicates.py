@@ -9,8 +9,8 @@
    sketches, corrected for chance collisions, is not clearly too low, and
    counts as a link only if the full sets confirm it.
 4. Linked documents form components.  Buckets that still hold several
-   components are searched again with new landmarks, until a search adds less
-   than a thousandth to the links.  No pair is compared twice.
+   components are searched again with new and more landmarks, until a search
+   finds no link.  No pair is compared twice.
 
 With 20 bands of 4 registers, documents at a similarity of exactly 0.8 share
 no band in 3 of 100,000 cases, and more similar ones less often.
@@ -32,9 +32,8 @@ from sentimill.sources.tables import read_table
 
 BANDS, ROWS = 20, 4
 REGISTERS = BANDS * ROWS
-LANDMARKS = 2
-# A search that adds a smaller share of links than this is the last.
-SETTLED = 0.001
+# Landmarks of a bucket in the first search, which links most documents, and in the later ones.
+LANDMARKS, MORE_LANDMARKS = 2, 6
 # So many keys, at most, are sent to all tasks to pick out texts; for more, the texts are shuffled.
 BROADCAST_KEYS = 1_000_000
 MANTISSA_BITS = 10
@@ -142,8 +141,8 @@ def candidate_pairs(members: DataFrame, attempt: int) -> DataFrame:
     one of them.  All buckets use the same orders, so a large group meets the same few
     landmarks in every band.  They come from an aggregation that is summed up before the shuffle.
     """
-    names = [f"m{k}" for k in range(LANDMARKS)]
-    orders = [F.struct(F.lit(0), F.xxhash64("doc", F.lit(attempt * LANDMARKS + k))) for k in range(LANDMARKS)]
+    names = [f"m{k}" for k in range(MORE_LANDMARKS if attempt else LANDMARKS)]
+    orders = [F.struct(F.lit(0), F.xxhash64("doc", F.lit(attempt), F.lit(name))) for name in names]
     if attempt == 0:
         orders[0] = F.struct(-F.col("crowd"), F.xxhash64("doc"))
     first = [F.min_by(F.struct("doc", "component"), order).alias(name) for name, order in zip(names, orders)]
@@ -244,18 +243,16 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     )
     buckets = written(shared_buckets(classes), "buckets")
     placed, compared, attempt = classes.withColumn("component", F.col("doc")), None, 0
-    total, new = 0, 1
-    while new > SETTLED * total:
+    while True:
         pairs = candidate_pairs(buckets.join(placed.select("doc", "component"), "doc"), attempt)
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
         pairs, attempt = written(likely(pairs, classes, percent), "pairs"), attempt + 1
         links = written(confirmed(pairs, docs, key, text, size, percent), "links")
-        new = links.count()
-        total += new
-        if new:
-            compared = pairs if compared is None else compared.union(pairs)
-            placed = written(joined(placed, links), "components")
+        if links.isEmpty():
+            break
+        compared = pairs if compared is None else compared.union(pairs)
+        placed = written(joined(placed, links), "components")
     # Exact copies look up their class; documents of their own are their own component.
     many = placed.where((F.col("copies") > 1) | (F.col("component") != F.col("doc"))).select("same", "component")
     moved = join_groups(shared.select("same", "doc"), many, "same", "doc").select("doc", "component").distinct()
