@@ -45,8 +45,10 @@ def score_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 def preview_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 labelled reviews with the smallest ids."""
     raw = food_reviews(spark, tables_dir).select("review_id", "text", "score")
-    df = R.label_reviews(R.distinct_reviews(raw)).select("review_id", "text", "score", "label")
-    return R.preview(df, 20)
+    # The ids are picked first, so that only 20 texts are moved.
+    first = F.broadcast(R.preview(raw.select("review_id").distinct(), 20))
+    df = R.label_reviews(R.distinct_reviews(raw.join(first, "review_id", "left_semi")))
+    return R.preview(df.select("review_id", "text", "score", "label"), 20)
 
 
 def null_score_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
