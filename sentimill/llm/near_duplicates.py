@@ -244,10 +244,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     buckets = written(shared_buckets(classes), "buckets")
     placed, compared, attempt = classes.withColumn("component", F.col("doc")), None, 0
     while True:
-        pairs = candidate_pairs(buckets.join(placed.select("doc", "component"), "doc"), attempt)
+        pairs = likely(candidate_pairs(buckets.join(placed.select("doc", "component"), "doc"), attempt), classes, percent)
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
-        pairs, attempt = written(likely(pairs, classes, percent), "pairs"), attempt + 1
+        pairs, attempt = written(pairs, "pairs"), attempt + 1
         links = written(confirmed(pairs, docs, key, text, size, percent), "links")
         if links.isEmpty():
             break
