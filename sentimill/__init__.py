@@ -11,7 +11,7 @@ Layout:
   parsing, tokenising, n-grams, phrase cleanup, stemming helper).
 * ``sentimill.operators`` -- ``DataFrame -> DataFrame`` operators (review
   table, normalisation, phrase counts, features, evaluation, classifier,
-  version history, sketches).
+  version history).
 * ``sentimill.sources`` -- readers for the raw tables and the landed CSV
   review files.
 * ``sentimill.streaming`` -- Structured Streaming versions of the ingest,

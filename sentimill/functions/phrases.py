@@ -83,20 +83,18 @@ def strip_edge_punctuation(piece: Column) -> Column:
     return F.regexp_replace(lead, f"[^{EDGE_KEEP}]+\\z", "")
 
 
-def clean_piece(piece: Column, profile: str | CleanupProfile) -> Column:
-    """Cleaned phrase, or null when the profile drops the piece."""
-    p = get_profile(profile)
+def tidy_piece(piece: Column, profile: CleanupProfile) -> Column:
+    """The piece trimmed and, if the profile says so, without punctuation at its edges."""
     out = trim_phrase(piece)
-    if p.strip_edges:
-        out = trim_phrase(strip_edge_punctuation(out))
-    return F.when(~has_markup(piece, p.markup) & out.contains(" "), out)
+    return trim_phrase(strip_edge_punctuation(out)) if profile.strip_edges else out
 
 
 def clean_grams(grams: Column, profile: str | CleanupProfile) -> Column:
     """Array of kept, cleaned phrases of an array of n-grams, in order."""
+    p = get_profile(profile)
     pieces = F.flatten(F.transform(grams, split_at_commas))
-    cleaned = F.transform(pieces, lambda x: clean_piece(x, profile))
-    return F.filter(cleaned, lambda x: x.isNotNull())
+    plain = F.filter(pieces, lambda x: ~has_markup(x, p.markup))
+    return F.filter(F.transform(plain, lambda x: tidy_piece(x, p)), lambda x: x.contains(" "))
 
 
 def underscore_phrase(phrase: Column) -> Column:

@@ -39,11 +39,6 @@ def default_stopwords(language: str = "english") -> tuple[str, ...]:
     return tuple(StopWordsRemover.loadDefaultStopWords(language))
 
 
-def lowercase_text(text: Column | str) -> Column:
-    """Lower-case text by Unicode rules."""
-    return F.lower(_col(text))
-
-
 def tokenize(text: Column | str) -> Column:
     """Lower-case and split at each ASCII white-space character.
 

@@ -65,11 +65,13 @@ def merge_changes(table: DataFrame, changes: DataFrame) -> DataFrame:
     return out
 
 
-def review_history(reviews: DataFrame, changes: DataFrame) -> DataFrame:
-    """Every version of every review with ``valid_from``/``valid_to`` and a version number.
+VERSION_ORDER = ["valid_from", "__src", "change_id"]
+
+
+def review_versions(reviews: DataFrame, changes: DataFrame) -> DataFrame:
+    """The original record and every change of every review, to be put in ``VERSION_ORDER``.
 
-    Versions are ordered by ``valid_from``; at equal times the original
-    record comes before changes, and changes follow ``change_id``.
+    At equal times the original record comes before changes, and changes follow ``change_id``.
     """
     originals = reviews.select("review_id", "received_at", *HISTORY_VALUE_COLUMNS).distinct().select(
         "review_id",
@@ -88,8 +90,12 @@ def review_history(reviews: DataFrame, changes: DataFrame) -> DataFrame:
         is_delete.alias("deleted"),
         *[F.when(is_delete, F.lit(None)).otherwise(F.col(c)).alias(c) for c in HISTORY_VALUE_COLUMNS],
     )
-    versions = originals.unionByName(events)
-    numbered = number_within_key(versions, "review_id", ["valid_from", "__src", "change_id"], "valid_from")
+    return originals.unionByName(events)
+
+
+def review_history(reviews: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of every review with ``valid_from``/``valid_to`` and a version number."""
+    numbered = number_within_key(review_versions(reviews, changes), "review_id", VERSION_ORDER, "valid_from")
     return numbered.select(
         "review_id",
         F.col("__seq").cast("int").alias("version"),
@@ -136,8 +142,19 @@ def number_within_key(df: DataFrame, key: str, order: list[str], next_of: str) -
     ).drop("__pid", "__rn", "__lead", "__offset", "__next_piece")
 
 
-def reviews_as_of(history: DataFrame, as_of) -> DataFrame:
-    """The live, non-deleted version of each review at ``as_of``."""
-    ts = F.lit(as_of).cast(history.schema["valid_from"].dataType)
-    valid = (F.col("valid_from") <= ts) & (F.col("valid_to").isNull() | (F.col("valid_to") > ts))
-    return history.where(valid & ~F.col("deleted")).select("review_id", "version", *HISTORY_VALUE_COLUMNS)
+def reviews_as_of(reviews: DataFrame, changes: DataFrame, as_of) -> DataFrame:
+    """The live, non-deleted version of each review at ``as_of``.
+
+    Later versions are left out first.  The last of the others is the live one, and their number is its version.
+    """
+    versions = review_versions(reviews, changes)
+    ts = F.lit(as_of).cast(versions.schema["valid_from"].dataType)
+    last = F.max_by(F.struct("valid_from", "deleted", *HISTORY_VALUE_COLUMNS), F.struct(*VERSION_ORDER))
+    live = (
+        versions.where(F.col("valid_from").isNull() | (F.col("valid_from") <= ts))
+        .groupBy("review_id")
+        .agg(F.count("*").cast("int").alias("version"), last.alias("last"))
+    )
+    return live.where("last.valid_from is not null and not last.deleted").select(
+        "review_id", "version", *[F.col(f"last.{c}").alias(c) for c in HISTORY_VALUE_COLUMNS]
+    )

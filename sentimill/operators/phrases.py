@@ -24,19 +24,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sentimill.functions.phrases import CleanupProfile, clean_grams, get_profile, has_markup, split_at_commas
+from sentimill.functions.phrases import CleanupProfile, clean_grams, get_profile
 from sentimill.functions.text import ngrams
 from sentimill.operators.reviews import top_per_group
 
 PROFILE_NAMES = ("strict", "light")
 
 
-def gram_pieces(df: DataFrame, tokens_col: str = "filtered", n: int = 2, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per comma piece of every n-gram: ``keep..., piece`` (uncleaned)."""
-    grams = df.select(*keep, F.explode(ngrams(tokens_col, n)).alias("gram"))
-    return grams.select(*keep, F.explode(split_at_commas(F.col("gram"))).alias("piece"))
-
-
 def phrase_occurrences(
     df: DataFrame,
     profile: str | CleanupProfile,
@@ -68,16 +62,6 @@ def phrase_occurrences_all_profiles(
     return rows.select(*keep, "profile", F.explode("phrases").alias("phrase"))
 
 
-def drop_markup(df: DataFrame, profile: str | CleanupProfile = "strict", col: str = "phrase") -> DataFrame:
-    """Rows whose ``col`` holds none of the profile's markup substrings."""
-    return df.where(~has_markup(F.col(col), get_profile(profile).markup))
-
-
-def keep_multiword(df: DataFrame, col: str = "phrase") -> DataFrame:
-    """Rows whose ``col`` still contains a space."""
-    return df.where(F.col(col).contains(" "))
-
-
 def phrase_counts(occurrences: DataFrame, by: tuple[str, ...] = (), phrase_col: str = "phrase") -> DataFrame:
     """Occurrence count per phrase (and per ``by`` group)."""
     return occurrences.groupBy(*by, phrase_col).agg(F.count(F.lit(1)).alias("n"))

@@ -81,11 +81,6 @@ def labelled_reviews(raw: DataFrame, label: int | None = None, columns: list[str
     return df.distinct()
 
 
-def filter_by_label(df: DataFrame, label: int) -> DataFrame:
-    """Rows of one sentiment class."""
-    return df.where(F.col("label") == label)
-
-
 def label_counts(reviews: DataFrame) -> DataFrame:
     """Class balance: reviews per label."""
     return reviews.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
@@ -236,21 +231,17 @@ def late_arrivals(raw: DataFrame, late_after_days: int = 2) -> DataFrame:
 
 def validate_reviews(raw: DataFrame, products: DataFrame) -> DataFrame:
     """One row per (review, failed check) for quarantine."""
-    df = distinct_reviews(raw)
     score = parse_score("score")
     earliest = F.lit("2000-01-01 00:00:00").cast(raw.schema["review_time"].dataType)
-    known = products.select("product_id", F.lit(True).alias("__known"))
-    df = df.join(known, "product_id", "left")
     checks = [
         ("score_unparsable", score.isNull()),
         ("score_out_of_range", score.isNotNull() & ((score < 1) | (score > 5))),
         ("text_missing", F.col("text").isNull() | (F.regexp_replace("text", "[ \\t\\n\\x0B\\f\\r]", "") == "")),
         ("helpful_inconsistent", F.col("helpful_yes") > F.col("helpful_total")),
         ("time_missing", F.col("review_time").isNull() | (F.col("review_time") < earliest)),
-        ("product_unknown", F.col("__known").isNull()),
     ]
-    failed = F.array(*[F.when(cond, F.lit(name)) for name, cond in checks])
-    return (
-        df.select("review_id", F.explode(failed).alias("check"))
-        .where(F.col("check").isNotNull())
-    )
+    failed = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]))
+    in_row = raw.select("review_id", F.explode(failed).alias("check")).distinct()
+    ids = raw.select("review_id", "product_id").distinct()
+    unknown = ids.join(products.select("product_id"), "product_id", "left_anti")
+    return in_row.unionByName(unknown.select("review_id", F.lit("product_unknown").alias("check")))

@@ -19,9 +19,8 @@ def review_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reviews_as_of(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
-    """The review table as it stood at ``as_of`` (UTC), rebuilt from the history."""
-    history = H.review_history(food_reviews(spark, tables_dir), review_changes(spark, tables_dir))
-    return H.reviews_as_of(history, as_of)
+    """The review table as it stood at ``as_of`` (UTC)."""
+    return H.reviews_as_of(food_reviews(spark, tables_dir), review_changes(spark, tables_dir), as_of)
 
 
 def apply_changes(spark: SparkSession, current: DataFrame, changes: DataFrame, tables_dir: str) -> DataFrame:

@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sentimill.functions.phrases import underscore_phrase, word_count
+from sentimill.functions.phrases import clean_grams, underscore_phrase, word_count
+from sentimill.functions.text import ngrams
 from sentimill.operators import phrases as P
 from sentimill.operators import reviews as R
 from sentimill.operators.evaluation import assign_folds, roc_auc
 from sentimill.operators.normalize import add_filtered, add_stems
-from sentimill.operators.sketches import heavy_hitters
 from sentimill.plans.storage import publish
 from sentimill.sources.tables import food_reviews, products
 
@@ -32,16 +32,20 @@ def class_phrases(spark: SparkSession, tables_dir: str, label: int, profile: str
     return P.phrase_occurrences(_filtered(spark, tables_dir, label, tuple(c for c in keep if c != "review_id")), profile, n=n, keep=keep)
 
 
+def top_bigrams(reviews: DataFrame, label: int, profile: str, k: int = TOP_K) -> DataFrame:
+    """The ``k`` most frequent bigrams of one class, from any table with ``review_id, text, score``."""
+    texts = add_filtered(R.labelled_reviews(reviews, label, ["review_id", "text", "score"]))
+    return P.top_phrases(P.phrase_counts(P.phrase_occurrences(texts, profile)), k)
+
+
 def top_positive_bigrams(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 100 most frequent strict-cleaned bigrams of positive reviews."""
-    occ = class_phrases(spark, tables_dir, 1, "strict")
-    return P.top_phrases(P.phrase_counts(occ), TOP_K)
+    return top_bigrams(food_reviews(spark, tables_dir), 1, "strict")
 
 
 def top_negative_bigrams(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 100 most frequent light-cleaned bigrams of negative reviews."""
-    occ = class_phrases(spark, tables_dir, 0, "light")
-    return P.top_phrases(P.phrase_counts(occ), TOP_K)
+    return top_bigrams(food_reviews(spark, tables_dir), 0, "light")
 
 
 def phrase_count_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,11 +84,10 @@ def top_trigrams_per_class(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_phrases_underscored(spark: SparkSession, tables_dir: str, min_words: int = 2) -> DataFrame:
     """Top phrases per class (positive strict, negative light) joined by underscores."""
-    counts = phrase_count_table(spark, tables_dir)
-    chosen = counts.where(
-        ((F.col("label") == 1) & (F.col("profile") == "strict")) | ((F.col("label") == 0) & (F.col("profile") == "light"))
-    )
-    kept = chosen.where(word_count(F.col("phrase")) >= min_words)
+    grams = ngrams("filtered", 2)
+    phrases = F.when(F.col("label") == 1, clean_grams(grams, "strict")).otherwise(clean_grams(grams, "light"))
+    occ = _filtered(spark, tables_dir, None).select("label", F.explode(phrases).alias("phrase"))
+    kept = P.phrase_counts(occ, by=("label",)).where(word_count(F.col("phrase")) >= min_words)
     merged = kept.groupBy("label", underscore_phrase(F.col("phrase")).alias("phrase")).agg(
         F.sum("n").cast("long").alias("n")
     )
@@ -128,21 +131,21 @@ def phrase_trend_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
 def phrase_review_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For the top positive and negative phrases: occurrences, reviews and products.
 
-    One pass over each class's text: occurrences are first counted per
-    (phrase, review), which also gives each phrase's review count and
-    product count, and the top 100 phrases by occurrences are kept.
+    The top 100 phrases of each class come first, so only their occurrences
+    are shuffled to count reviews and products.
     """
     parts = []
     for label, profile in ((1, "strict"), (0, "light")):
         occ = class_phrases(spark, tables_dir, label, profile, keep=("review_id", "product_id"))
-        per_review = occ.groupBy("phrase", "review_id", "product_id").agg(F.count(F.lit(1)).alias("c"))
+        top = P.top_phrases(P.phrase_counts(occ), TOP_K).select("phrase")
+        found = occ.join(F.broadcast(top), "phrase")
+        per_review = found.groupBy("phrase", "review_id", "product_id").agg(F.count(F.lit(1)).alias("c"))
         stats = per_review.groupBy("phrase").agg(
             F.sum("c").cast("long").alias("n"),
             F.count(F.lit(1)).alias("reviews"),
             F.countDistinct("product_id").alias("products"),
         )
-        top = P.top_phrases(stats, TOP_K)
-        parts.append(top.select(F.lit(label).alias("label"), "phrase", "n", "reviews", "products"))
+        parts.append(stats.select(F.lit(label).alias("label"), "phrase", "n", "reviews", "products"))
     return parts[0].unionByName(parts[1])
 
 
@@ -213,8 +216,12 @@ def approx_distinct_phrases(spark: SparkSession, tables_dir: str, rsd: float = 0
 
 def approx_heavy_hitter_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Strict positive phrases above 1/1000 of all occurrences, counts over-estimated by at most 1/2000."""
-    occ = class_phrases(spark, tables_dir, 1, "strict")
-    return heavy_hitters(occ, "phrase", report_fraction=1 / 1000, error_fraction=1 / 2000)
+    # A sketch of 16,384 items errs by about 1/9000 of all occurrences, so fewer than 2,000 phrases can pass.
+    found = class_phrases(spark, tables_dir, 1, "strict").agg(
+        F.count("*").alias("total"), F.expr("approx_top_k(phrase, 2000, 16384)").alias("top")
+    )
+    top = found.select("total", F.inline("top"))
+    return top.where(F.col("count") * 1000 > F.col("total")).select(F.col("item").alias("phrase"), F.col("count").alias("est_n"))
 
 
 def phrase_lexicon_auc(spark: SparkSession, tables_dir: str, test_folds: tuple[int, ...] = (7, 8, 9), min_total: int = 20) -> DataFrame:

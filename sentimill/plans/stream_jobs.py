@@ -18,6 +18,7 @@ from sentimill.plans.classifier import load_or_fit_model
 from sentimill.plans.storage import fresh_run_dir
 from sentimill.sources.tables import food_reviews, review_changes
 from sentimill.streaming import jobs as S
+from sentimill.streaming import late_reviews
 
 
 def _reviews_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -114,6 +115,18 @@ def stream_windowed_label_counts(spark: SparkSession, tables_dir: str) -> DataFr
     return S.read_windowed_counts(spark, f"{run}/log")
 
 
+def run_late_review_audit(spark, source_dir, out, checkpoint, max_files_per_trigger=None):
+    """Count reviews by day of writing and keep those of closed days apart, in logs under ``out``."""
+    late_reviews.count_and_audit(_reviews_stream(spark, source_dir, max_files_per_trigger), out, checkpoint)
+
+
+def stream_late_review_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews that came too late for the daily counts, with the watermark that closed their day."""
+    run = fresh_run_dir(spark, "stream_late_review_audit")
+    run_late_review_audit(spark, tables_dir, f"{run}/logs", f"{run}/checkpoint")
+    return late_reviews.read_late(spark, f"{run}/logs")
+
+
 def stream_score_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each arriving review scored once with the saved sentiment model."""
     model = load_or_fit_model(spark, tables_dir)

@@ -12,13 +12,18 @@ from sentimill.plans.storage import publish
 from sentimill.sources.tables import food_reviews
 
 
+def stem_reviews(reviews: DataFrame) -> DataFrame:
+    """``review_id, label, text, filtered, stems`` of any table with ``review_id, text, score``."""
+    return add_stems(add_filtered(R.labelled_reviews(reviews, None, ["review_id", "text", "score"])))
+
+
 def _labelled(spark: SparkSession, tables_dir: str, label: int | None = None) -> DataFrame:
     return R.labelled_reviews(food_reviews(spark, tables_dir), label, ["review_id", "text", "score"])
 
 
 def stemmed_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``review_id, label, text, filtered, stems`` for every distinct review."""
-    return add_stems(add_filtered(_labelled(spark, tables_dir)))
+    return stem_reviews(food_reviews(spark, tables_dir))
 
 
 def normalized_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:

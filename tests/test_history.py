@@ -70,7 +70,7 @@ def test_history_versions_and_as_of(spark):
     assert hist[(1, 1)].change_id is None and hist[(1, 1)].valid_to == T0
     assert hist[(1, 2)].text == "v2" and hist[(1, 3)].deleted and hist[(1, 3)].text is None
     assert hist[(1, 3)].valid_to is None and hist[(2, 2)].valid_from == T0 + 3 * h
-    snap = {r.review_id: r.version for r in H.reviews_as_of(H.review_history(reviews, changes), T0 + h).collect()}
+    snap = {r.review_id: r.version for r in H.reviews_as_of(reviews, changes, T0 + h).collect()}
     assert snap == {1: 2, 2: 1}
 
 

@@ -5,7 +5,6 @@ import math
 from pyspark.sql import functions as F
 
 from compare import data_dir
-from sentimill.operators.sketches import heavy_hitters
 from sentimill.plans import phrase_reports, reports
 
 
@@ -32,15 +31,6 @@ def test_heavy_hitters_bounds(spark):
     _check_bounds(got, exact, total, 1 / 1000, 1 / 2000)
 
 
-def test_heavy_hitters_with_few_counters(spark):
-    tables = data_dir("sf0.01")
-    occ, exact = _exact_positive_counts(spark, tables)
-    total = sum(exact.values())
-    # 200 counters over many partitions forces repeated reductions.
-    got = {r.phrase: r.est_n for r in heavy_hitters(occ.repartition(6), "phrase", 0.01, 0.005).collect()}
-    _check_bounds(got, exact, total, 0.01, 0.005)
-
-
 def test_approx_distinct_reviewers(spark):
     tables = data_dir("sf0.01")
     got = reports.approx_distinct_reviewers(spark, tables)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.ml.feature import NGram, StopWordsRemover, Tokenizer
 from pyspark.sql import functions as F
 
-from sentimill.functions.phrases import clean_piece
+from sentimill.functions.phrases import clean_grams
 from sentimill.functions.scores import parse_score, sentiment_label
 from sentimill.functions.stemmer import stem
 from sentimill.functions.text import ngrams, remove_stopwords, tokenize
@@ -109,10 +109,10 @@ def test_phrase_cleanup_cases(spark, profile):
         assert sorted(got.get(i, [])) == sorted(expected), text
 
 
-def test_clean_piece_drops_markup(spark):
+def test_cleanup_drops_markup(spark):
     df = spark.createDataFrame([("bread box",), ("a<b c",), ("x /> y",), ("plain words",)], "p string")
-    got = [r.c for r in df.select(clean_piece(F.col("p"), "strict").alias("c")).collect()]
-    assert got == [None, None, None, "plain words"]
+    got = [r.c for r in df.select(clean_grams(F.array("p"), "strict").alias("c")).collect()]
+    assert got == [[], [], [], ["plain words"]]
 
 
 # Porter2 reference pairs (word, stem) from the published algorithm's sample vocabulary.
@@ -194,9 +194,10 @@ def test_phrase_cleanup_matches_python_on_generated_pieces(spark):
     @given(pieces)
     def check(batch):
         df = spark.createDataFrame(list(enumerate(batch)), "id int, p string")
-        got = df.select("id", clean_piece(F.col("p"), "strict").alias("s"), clean_piece(F.col("p"), "light").alias("l"))
+        got = df.select("id", clean_grams(F.array("p"), "strict").alias("s"), clean_grams(F.array("p"), "light").alias("l"))
         for r in got.collect():
-            assert r.s == _strict_reference(batch[r.id]), batch[r.id]
-            assert r.l == _light_reference(batch[r.id]), batch[r.id]
+            pieces = batch[r.id].split(",")
+            assert r.s == [p for p in map(_strict_reference, pieces) if p is not None], batch[r.id]
+            assert r.l == [p for p in map(_light_reference, pieces) if p is not None], batch[r.id]
 
     check()
