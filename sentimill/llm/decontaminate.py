@@ -54,7 +54,9 @@ def windows(benchmark: DataFrame, item: str = "item_id", text: str = "text", siz
         for batch in batches:
             rows = []
             for name, content in zip(batch["item"], batch["text"]):
-                words = normalised(content).split()
+                # Other white space in a normalised text is part of a letter's bytes.
+                flat = normalised(content)
+                words = flat.strip(" ").split(" ") if flat else []
                 starts = range(max(1, len(words) - size + 1)) if words else ()
                 rows += [(f" {' '.join(words[at : at + size])} ", name) for at in starts]
             yield pd.DataFrame(rows, columns=["pattern", "item"])

@@ -16,8 +16,10 @@ def words(text):
 def test_hits_equal_direct_comparison_for_one_and_many_automata(spark):
     rng = random.Random(3)
     items = [(i, sentence(rng, n)) for i, n in enumerate([3, 9, 10, 11, 25, 40])] + [(6, None), (7, "?!"), (8, "Éa Äb")]
+    # Letters whose last byte is white space in Latin-1, and a no-break space.
+    items += [(9, "voilà Å Š"), (10, "их Р Π " + sentence(rng, 12) + " à\u00a0b")]
     long = items[5][1]
-    texts = [f"x {items[0][1].upper()}!! y", f"{long} {long}", long[:80], f"Éa, Äb {items[4][1]}", "éa äb", f"a{items[1][1]}"]
+    texts = [f"x {items[0][1].upper()}!! y", f"{long} {long}", long[:80], f"Éa, Äb {items[4][1]}", "éa äb", f"a{items[1][1]}", "so voilà Å Š!", items[10][1]]
     docs = odd_documents(spark, texts)
     benchmark = spark.createDataFrame(items, "item_id int, text string")
     windows = {}
@@ -28,6 +30,7 @@ def test_hits_equal_direct_comparison_for_one_and_many_automata(spark):
     rows = dict(docs.select("doc_id", "text").collect())
     found = find_contamination(docs, benchmark).collect()
     assert len(found) == docs.count() and any(r["n_hit"] for r in found)
+    assert {"9", "10"} <= {item for r in found for item in r["items"]}
     for row in found:
         text = rows[row["doc_id"]]
         w, hit, held = words(text), set(), set()
