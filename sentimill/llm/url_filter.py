@@ -8,6 +8,10 @@ parent is estimated from the data: the more alike the children of a level are,
 the stronger (empirical Bayes with beta-binomial priors).  A host is allowed if
 its share is good enough even at the lower bound of the posterior.
 
+A suffix is the last label of a host, or its last two if ``SECOND_LEVELS`` lists
+them (``co.uk``); the registered domain has one label more.  Longer public
+suffixes and those of private registries (``github.io``) aren't listed.
+
 All steps are DataFrame operations; only one row of totals for each level reaches the driver.
 """
 
@@ -46,6 +50,51 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 PARTS = "(?s)^.*?://([^/?#]*)([^?#]*)"
 UNWANTED_HOST = r"(^|[.-])(ads?|adult|bets?|betting|casino|porn|spam|xxx)([.-]|$)"
 LEVELS = ("suffix", "domain", "host")
+# Labels under which a country's registry registers domains, for countries where that is common.
+SECOND_LEVELS = {
+    "ar": "com edu gob gov int mil net org tur",
+    "au": "asn com edu gov id net org",
+    "bd": "ac com edu gov net org",
+    "br": "adv art blog com eco edu emp eng gov ind inf jus leg med mil net org tv",
+    "cn": "ac com edu gov mil net org",
+    "co": "com edu gov mil net nom org",
+    "cy": "ac com gov net org",
+    "eg": "com edu gov net org sci",
+    "gr": "com edu gov net org",
+    "hk": "com edu gov idv net org",
+    "id": "ac biz co desa go mil my net or sch web",
+    "il": "ac co gov idf k12 muni net org",
+    "in": "ac co edu firm gen gov ind mil net nic org res",
+    "ir": "ac co gov id net org sch",
+    "jp": "ac ad co ed go gr lg ne or",
+    "ke": "ac co go info me mobi ne or sc",
+    "kr": "ac co es go hs kg mil ms ne or pe re sc",
+    "lk": "ac com edu gov net org sch",
+    "mx": "com edu gob net org",
+    "my": "com edu gov mil name net org",
+    "ng": "com edu gov mil mobi name net org sch",
+    "np": "com edu gov mil net org",
+    "nz": "ac co cri geek gen govt health iwi kiwi maori mil net org school",
+    "pe": "com edu gob mil net nom org",
+    "ph": "com edu gov mil net ngo org",
+    "pk": "com edu gov net org",
+    "pl": "com edu gov info mil net org waw",
+    "pt": "com edu gov org",
+    "ro": "com info org",
+    "ru": "com msk net org pp spb",
+    "sa": "com edu gov med net org sch",
+    "sg": "com edu gov net org per",
+    "th": "ac co go in mi net or",
+    "tr": "av bel biz com dr edu gen gov info k12 mil name net org pol tel web",
+    "tw": "club com ebiz edu game gov idv mil net org",
+    "ua": "com edu gov in kiev kyiv lviv net org",
+    "uk": "ac co gov ltd me net nhs org plc police sch",
+    "uy": "com edu gub mil net org",
+    "ve": "co com edu gob info net org web",
+    "vn": "ac biz com edu gov health info name net org pro",
+    "za": "ac co edu gov law mil net nom org school web",
+}
+TWO_LABEL_SUFFIXES = tuple(f"{label}.{country}" for country, labels in SECOND_LEVELS.items() for label in labels.split())
 
 
 def host_of(url: Column) -> Column:
@@ -53,6 +102,18 @@ def host_of(url: Column) -> Column:
     return F.translate(F.coalesce(F.regexp_extract(url, PARTS, 1), F.lit("")), UPPER, LOWER)
 
 
+def suffix_and_domain(host: Column) -> tuple[Column, Column]:
+    """The public suffix and the registered domain of a host, without user, port or final dot.
+
+    An IP address has no parts that several sites share, so it is both.
+    """
+    name = F.regexp_replace(host, r"^.*@|\.?(:\d*)?$", "")
+    last = F.substring_index(name, ".", -2)
+    address, two = name.rlike(r"^(\[.*|\d+(\.\d+){3})$"), last.isin(*TWO_LABEL_SUFFIXES)
+    suffix = F.when(address, name).when(two, last).otherwise(F.substring_index(name, ".", -1))
+    return suffix, F.when(address, name).when(two, F.substring_index(name, ".", -3)).otherwise(last)
+
+
 def path_of(url: Column) -> Column:
     """The path with its first slash; empty if there is none."""
     return F.coalesce(F.regexp_extract(url, PARTS, 2), F.lit(""))
@@ -106,7 +167,8 @@ def host_reputation(outcomes: DataFrame, spread: float = 1.645) -> DataFrame:
     pages has its domain's share and a wide posterior.  Without any labelled page the average is one half.
     """
     hosts = written(outcomes.groupBy("host").agg(F.count("outcome").alias("labelled"), F.coalesce(F.sum("outcome"), F.lit(0)).alias("good")), "hosts")
-    hosts = hosts.withColumn("domain", F.substring_index("host", ".", -2)).withColumn("suffix", F.substring_index("host", ".", -1))
+    suffix, domain = suffix_and_domain(F.col("host"))
+    hosts = hosts.withColumns({"suffix": suffix, "domain": domain})
     total = hosts.agg(F.sum("good").alias("good"), F.sum("labelled").alias("labelled")).first()
     parents = None
     for level in LEVELS:
