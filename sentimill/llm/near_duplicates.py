@@ -12,8 +12,9 @@
    components are searched again with new and more landmarks, until a search
    finds no link.  No pair is compared twice.
 
-With 20 bands of 4 registers, documents at a similarity of exactly 0.8 share
-no band in 3 of 100,000 cases, and more similar ones less often.
+With 20 bands of 4 registers, long documents at a similarity of exactly 0.8 share
+no band or are estimated too low in 3 of 100,000 cases, nearly all for want of a
+band, and more similar ones less often.
 """
 
 from __future__ import annotations
@@ -40,8 +41,8 @@ MANTISSA_BITS = 10
 HASH_BITS = 40
 # Two unrelated minima agree in their leading zeros about once in three, and then by chance in the mantissa.
 CHANCE = 1 / (3 * 2**MANTISSA_BITS)
-# How far below the threshold an estimate may lie: over three standard errors at 80 registers.
-SLACK = 0.15
+# How far below the threshold an estimate may lie: over five standard errors at 80 registers.
+SLACK = 0.25
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:

@@ -4,7 +4,7 @@ import random
 
 from corpus_rows import odd_documents, sentence
 
-from sentimill.llm.near_duplicates import components, near_duplicates
+from sentimill.llm.near_duplicates import REGISTERS, components, likely, near_duplicates
 
 
 def groups(texts, size, percent=80):
@@ -44,6 +44,14 @@ def test_groups_equal_comparison_of_all_pairs(spark):
         assert [(r["component_id"], r["kept"]) for r in found if r["doc_id"] is None] == [(None, True)]
 
 
+def test_estimate_keeps_links_at_the_threshold(spark):
+    # At a similarity of 0.8, fewer than 45 equal registers come once in millions of pairs.
+    sketches = [(equal, [1] * equal + [2] * (REGISTERS - equal)) for equal in (30, 45, 52, 64)] + [(REGISTERS, [1] * REGISTERS)]
+    classes = spark.createDataFrame(sketches, "doc long, registers array<int>")
+    pairs = classes.selectExpr("doc a", f"{REGISTERS}L b").where("a < b")
+    assert {r["a"] for r in likely(pairs, classes, 80).collect()} == {45, 52, 64}
+
+
 def test_long_chain_is_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101)], "a long, b long")
     assert {r["doc"]: r["component"] for r in components(links).collect()} == {**{i: 0 for i in range(1, 61)}, 101: 100}
