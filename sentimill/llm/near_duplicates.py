@@ -9,8 +9,8 @@
    sketches, corrected for chance collisions, is not clearly too low, and
    counts as a link only if the full sets confirm it.
 4. Linked documents form components.  Buckets that still hold several
-   components are searched again with new and more landmarks, until a search
-   finds no link.  No pair is compared twice.
+   components are searched again with new and more landmarks, until such a
+   search finds no link.  No pair is compared twice.
 
 With 20 bands of 4 registers, long documents at a similarity of exactly 0.8 share
 no band or are estimated too low in 3 of 100,000 cases, nearly all for want of a
@@ -250,10 +250,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
         pairs, attempt = written(likely(pairs, classes, percent), "pairs"), attempt + 1
         links = written(confirmed(pairs, docs, key, text, size, percent), "links")
-        if links.isEmpty():
+        found = not links.isEmpty()
+        # The first search has few landmarks, so that it finds nothing doesn't end the work.
+        if not found and attempt > 1:
             break
         compared = pairs if compared is None else compared.union(pairs)
-        placed = written(joined(placed, links), "components")
+        if found:
+            placed = written(joined(placed, links), "components")
     # Exact copies look up their class; documents of their own are their own component.
     many = placed.where((F.col("copies") > 1) | (F.col("component") != F.col("doc"))).select("same", "component")
     moved = join_groups(shared.select("same", "doc"), many, "same", "doc").select("doc", "component").distinct()

@@ -4,6 +4,7 @@ import random
 
 from corpus_rows import odd_documents, sentence
 
+from sentimill.llm import near_duplicates as module
 from sentimill.llm.near_duplicates import REGISTERS, components, likely, near_duplicates
 
 
@@ -52,6 +53,14 @@ def test_estimate_keeps_links_at_the_threshold(spark):
     assert {r["a"] for r in likely(pairs, classes, 80).collect()} == {45, 52, 64}
 
 
+def test_search_goes_on_if_the_first_landmarks_meet_nothing(spark, monkeypatch):
+    pairs = module.candidate_pairs
+    monkeypatch.setattr(module, "candidate_pairs", lambda members, attempt: pairs(members, attempt).where(f"{attempt} > 0"))
+    text = sentence(random.Random(9), 200)
+    docs = spark.createDataFrame([(1, text), (2, f"{text} end"), (3, "other words")], "doc_id long, text string")
+    assert {r["doc_id"]: r["component_id"] for r in near_duplicates(docs).collect()} == {1: 1, 2: 1, 3: 3}
+
+
 def test_long_chain_is_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101)], "a long, b long")
     assert {r["doc"]: r["component"] for r in components(links).collect()} == {**{i: 0 for i in range(1, 61)}, 101: 100}
