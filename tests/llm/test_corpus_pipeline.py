@@ -1,6 +1,7 @@
 """The corpus pipeline end to end."""
 
 import corpus_pipeline
+from corpus_rows import odd_documents
 
 
 def test_stages_take_effect(spark, data_root):
@@ -18,6 +19,15 @@ def test_stages_take_effect(spark, data_root):
     assert packed.select("doc_id").distinct().count() == sizes[-1]
 
 
+def test_one_of_repeated_rows_stays(spark):
+    docs = odd_documents(spark, ["told once", "told again"])
+    kept = corpus_pipeline.keep_one_of_each(spark, docs.union(docs), "")
+    assert kept.columns == docs.columns
+    # Document 4 has the text of document 3.
+    assert sorted(r["doc_id"] for r in kept.where("doc_id is not null").collect()) == [0, 1, 2, 3, 5, 6, 7, 8]
+    assert kept.where("doc_id is null").count() == 1
+
+
 def test_empty_table(spark, data_root):
     folder = f"{data_root}/sf0.001"
     docs = spark.read.parquet(f"{folder}/documents.parquet").limit(0)
