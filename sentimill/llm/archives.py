@@ -27,7 +27,7 @@ import pandas as pd
 import zstandard
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentimill.llm.tables import join_groups, shared_path, written
@@ -147,16 +147,20 @@ def read_frame(path: str, at: int, size: int) -> bytes:
         return zstandard.ZstdDecompressor().decompress(source.read_at(size, at))
 
 
+def payload_identity(html: str) -> Column:
+    """Digest and size of the payload that a page's html makes."""
+    payload = F.encode(F.coalesce(html, F.lit("")), "UTF-8")
+    return F.concat(F.sha2(payload, 256), F.octet_length(payload).cast("string"))
+
+
 def revisits(pages: DataFrame, key: str, html: str, least_bytes: int) -> DataFrame:
-    """``key, refers_to`` of pages whose payload the page with the largest key of that payload holds."""
+    """``key, same, refers_to`` of pages whose payload the page with the largest key of that payload holds."""
     digests = written(
-        pages.select(F.col(key).alias("key"), F.encode(F.coalesce(html, F.lit("")), "UTF-8").alias("payload")).select(
-            "key", F.concat(F.sha2("payload", 256), F.octet_length("payload").cast("string")).alias("same"), F.octet_length("payload").alias("bytes")
-        ),
+        pages.select(F.col(key).alias("key"), payload_identity(html).alias("same"), F.octet_length(F.coalesce(html, F.lit(""))).alias("bytes")),
         "digests",
     ).where((F.col("bytes") >= least_bytes) & F.col("key").isNotNull())
     shared = digests.groupBy("same").agg(F.max("key").alias("refers_to"), F.min("key").alias("first")).where(F.col("first") < F.col("refers_to"))
-    return join_groups(digests, shared, "same", "key").where(F.col("key") < F.col("refers_to")).select("key", "refers_to").distinct()
+    return join_groups(digests, shared, "same", "key").where(F.col("key") < F.col("refers_to")).select("key", "same", "refers_to").distinct()
 
 
 def write_archives(
@@ -192,8 +196,9 @@ def write_archives(
         if writer is not None:
             yield pd.DataFrame(list(writer.close()), columns=columns)
 
-    rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.col(html).alias("html"))
-    rows = rows.join(revisits(pages, key, html, least_bytes), "key", "left")
+    rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.col(html).alias("html"), payload_identity(html).alias("same"))
+    # A page that comes with several payloads may revisit another page with one of them only.
+    rows = rows.join(revisits(pages, key, html, least_bytes), ["key", "same"], "left")
     rows = rows.withColumns({name: F.col(name).cast("string") for name in ("key", "refers_to")})
     index = "key string, bundle string, frame_at long, frame_size long, offset long, length long"
     return written(rows.select("key", "url", "html", "refers_to").mapInPandas(write, index), "archive-index")

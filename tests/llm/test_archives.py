@@ -39,6 +39,12 @@ def test_round_trip(spark, tmp_path):
         assert zstandard.ZstdDecompressor().stream_reader(source, read_across_frames=True).read().startswith(b"WARC/1.1")
 
 
+def test_page_with_two_payloads_keeps_both(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "u", "aa"), (1, "u", "bb"), (2, "u", "aa")], "page_id int, url string, html string")
+    found = archives.read_archives(archives.write_archives(pages, str(tmp_path), date="2024-01-01T00:00:00Z")).collect()
+    assert sorted((r["key"], r["refers_to"] or "", bytes(r["payload"] or b"")) for r in found) == [("1", "", b"bb"), ("1", "2", b""), ("2", "", b"aa")]
+
+
 def test_small_payloads_are_not_linked_and_empty_table(spark, tmp_path):
     pages = spark.createDataFrame([(1, "u", "aa"), (2, "u", "aa"), (3, "u", "bbbb"), (4, "u", "bbbb")], "page_id int, url string, html string")
     index = archives.write_archives(pages, str(tmp_path), date="2024-01-01T00:00:00Z", least_bytes=3)
