@@ -33,8 +33,11 @@ _PRIME = np.uint64(0x9E3779B97F4A7C15)
 
 @lru_cache(maxsize=1)
 def _letters() -> np.ndarray:
-    """Lower case of each character of the basic plane that is a letter; a space for all others."""
-    lower = ((chr(c).lower() if chr(c).isalpha() else " ") for c in range(1 << 16))
+    """Lower case of each character that is a letter; a space for all others.
+
+    No letter lies beyond the first four planes, so the last entry, a space, stands for the rest.
+    """
+    lower = ((chr(c).lower() if chr(c).isalpha() else " ") for c in range(1 << 18))
     return np.array([ord(c) if len(c) == 1 else 32 for c in lower], np.uint32)
 
 
@@ -46,7 +49,7 @@ def gram_slots(text: str) -> np.ndarray:
     """
     codes = np.frombuffer(f" {text} ".encode("utf-32-le", "surrogatepass"), np.uint32)
     table = _letters()
-    letters = np.where(codes < len(table), table[np.minimum(codes, len(table) - 1)], codes)
+    letters = table[np.minimum(codes, len(table) - 1)]
     blank = letters == 32
     if blank.all():
         return np.zeros((HASHES, 0), np.int64)

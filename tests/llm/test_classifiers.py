@@ -26,6 +26,12 @@ def test_language_of_odd_texts(spark):
     assert language.LanguageFilter([]).finish().predict("text") == ("und", 0.0)
 
 
+def test_letters_and_symbols_beyond_the_basic_plane():
+    learned = language.fit(pd.DataFrame({"lang": ["en", "zh"], "text": ["the thing", "𠀀𠀁𠀂𠀃"]}))
+    assert learned.predict("🙂🙂 🎉\U000e0067\U0010fffd") == ("und", 0.0)
+    assert learned.predict("🙂𠀀𠀁𠀂𠀃")[0] == "zh"
+
+
 def test_more_languages_than_bits():
     names = [f"l{i:03}" for i in range(70)]
     texts = ["".join(chr(0x4E00 + 40 * i + k) for k in range(30)) for i in range(70)]
