@@ -12,25 +12,21 @@ Nothing is shuffled, and a lost task is packed again by itself.
 
 from __future__ import annotations
 
-import base64
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sentimill.llm.byte_bpe import RANKS_FILE, ByteLevelBPE
 from sentimill.session import ship_package
 from sentimill.sources.tables import read_table
 
-RANKS_FILE = "byte_bpe_50k.tiktoken"
-# How this vocabulary's tokenizer splits text before merging bytes.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-END = np.zeros(1, np.uint32)
+END = 0
 
 
 @dataclass(frozen=True)
@@ -94,13 +90,6 @@ def fill(pool: list[Piece], limits: Limits, least: int) -> Iterator[list[Piece]]
     pool[:] = [p for p, w in zip(pool, waiting) if w]
 
 
-def load_encoding(path: str) -> tiktoken.Encoding:
-    """The tokenizer whose ranks file is at ``path``; special tokens in a text are ordinary text."""
-    with open(path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-
-
 def pack_texts(
     docs: DataFrame,
     ranks_path: str,
@@ -116,7 +105,8 @@ def pack_texts(
     ``length``, ``loss_tokens``, ``total`` (ids of the example), ``ids``
     (little-endian unsigned 32-bit), ``sequence_id`` and ``offset`` in the
     sequence.  With ``prompt``, that column's text comes first and bears no
-    loss.  ``ranks_path`` is read by each task, so it must exist on every machine.
+    loss.  ``ranks_path`` and the ``.json`` beside it are read by each task, so they must
+    exist on every machine.  The strings of special tokens in a text get their ids.
 
     A null text or prompt counts as empty: such a row still has its final id.
     Every input row is packed once, repeated rows and rows with a null key
@@ -125,7 +115,7 @@ def pack_texts(
     ship_package(docs.sparkSession)
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = load_encoding(ranks_path)
+        encoding = ByteLevelBPE(ranks_path, special=True)
         sequence_id = TaskContext.get().partitionId() << 32
         pool: list[Piece] = []
 
@@ -142,8 +132,8 @@ def pack_texts(
 
         for batch in batches:
             for name, before, content in zip(batch["key"], batch["prompt"], batch["text"]):
-                quiet = encoding.encode_to_numpy(before) if before else END[:0]
-                ids = np.concatenate((quiet, encoding.encode_to_numpy(content), END)).astype("<u4")
+                quiet = encoding.encode(before) if before else []
+                ids = np.array([*quiet, *encoding.encode(content), END], "<u4")
                 for start in range(0, len(ids), limits.tokens):
                     pool.append(Piece(name, start, ids[start : start + limits.tokens], len(quiet) - start, len(ids)))
                 if len(pool) >= pool_size:
@@ -169,5 +159,4 @@ def packed_pieces(packed: DataFrame) -> DataFrame:
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into sequences of 1,024 tokens."""
-    ranks = os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
-    return packed_pieces(pack_texts(read_table(spark, tables_dir, "documents"), ranks))
+    return packed_pieces(pack_texts(read_table(spark, tables_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)))

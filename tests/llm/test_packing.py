@@ -20,9 +20,8 @@ def sequences(packed):
 
 
 def test_round_trip_and_little_padding(spark):
-    docs = odd_documents(spark, ["a b c", "It's  <|endoftext|> über\n\n x"]).repartition(2)
+    docs = odd_documents(spark, ["a b c", "It's  <|endoftext|> über\n\n x", " " * 2_000_000 + "x"]).repartition(2)
     tokenizer = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     packed = pack_texts(docs, os.path.join(FOLDER, RANKS_FILE)).collect()
     pieces = defaultdict(list)
     for row in packed:
