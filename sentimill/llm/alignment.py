@@ -30,7 +30,7 @@ from sentimill.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
 # Texts of so many characters, or a single longer one, are merged at once, in stretches of so many bytes.
-BATCH_CHARS, STRETCH = 2_000_000, 1024
+BATCH_CHARS, STRETCH = 500_000, 1024
 
 
 class PieceBPE:
