@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import glob
 import os
+import re
 
 from sentimill.functions.text import default_stopwords
 
@@ -58,9 +59,10 @@ def available() -> list[str]:
 
 
 def reference_sql(name: str) -> str:
-    """The DuckDB SQL of the named job, fragments filled in."""
+    """The DuckDB SQL of the named job, fragments and other named queries filled in."""
     with open(os.path.join(_HERE, f"{name}.sql"), encoding="utf-8") as fh:
         text = fh.read()
+    text = re.sub(r"\{sql:(\w+)\}", lambda other: reference_sql(other[1]), text)
     text = text.replace("{labelled}", LABELLED).replace("{normalized}", NORMALIZED)
     return (
         text.replace("{score_re}", SCORE_RE)

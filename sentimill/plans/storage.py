@@ -67,6 +67,25 @@ def fresh_run_dir(spark: SparkSession, name: str) -> str:
     return f"{warehouse(spark)}/runs/{name}/{new_run_id()}"
 
 
+def continued_run_dir(spark: SparkSession, name: str, tables_dir: str, table: DataFrame) -> str:
+    """The folder in which the last run over ``table`` left off, or a new one.
+
+    A run can go on as long as the files it has read are still there and unchanged, so new
+    files may be added to the table.
+    """
+    root = f"{warehouse(spark)}/runs/{name}/{source_key(tables_dir)}"
+    files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    try:
+        known = spark.read.parquet(f"{root}/inputs")
+        last = known.agg(F.max("run")).first()[0]
+        changed = known.where(F.col("run") == last).drop("run").join(files, files.columns, "left_anti")
+        run = last if changed.isEmpty() else new_run_id()
+    except AnalysisException:
+        run = new_run_id()
+    files.withColumn("run", F.lit(run)).write.mode("append").parquet(f"{root}/inputs")
+    return f"{root}/run={run}"
+
+
 def publish(df: DataFrame, spark: SparkSession, name: str, tables_dir: str) -> DataFrame:
     """Write ``df`` as a new version of the named table and return that version."""
     path = f"{table_root(spark, name, tables_dir)}/run={new_run_id()}"

@@ -15,10 +15,10 @@ from sentimill.operators import phrases as P
 from sentimill.operators.history import TABLE_COLUMNS
 from sentimill.operators.reviews import distinct_reviews
 from sentimill.plans.classifier import load_or_fit_model
-from sentimill.plans.storage import fresh_run_dir
+from sentimill.plans.storage import continued_run_dir, fresh_run_dir
 from sentimill.sources.tables import food_reviews, review_changes
 from sentimill.streaming import jobs as S
-from sentimill.streaming import late_reviews
+from sentimill.streaming import late_reviews, phrase_counts
 
 
 def _reviews_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -50,10 +50,14 @@ def run_positive_phrase_counts(spark, source_dir, log, checkpoint, max_files_per
     return S.to_epoch_log(stream, log, checkpoint)
 
 
-def run_class_phrase_counts(spark, source_dir, log, checkpoint, max_files_per_trigger=None):
-    """Maintain running phrase counts per label and profile in ``log``."""
-    stream = S.class_phrase_count_stream(_reviews_stream(spark, source_dir, max_files_per_trigger))
-    return S.to_epoch_log(stream, log, checkpoint)
+def run_class_phrase_counts(spark, source_dir, store, checkpoint, max_files_per_trigger=None):
+    """Add new reviews' phrases to the counts per label and profile in ``store``."""
+    phrase_counts.count_new_reviews(_reviews_stream(spark, source_dir, max_files_per_trigger), store, checkpoint)
+
+
+def run_phrase_counts_with_edits(spark, source_dir, store, checkpoint, max_files_per_trigger=None):
+    """Apply the change feed to the counts in ``store``, which ``phrase_counts.start_counts`` has begun."""
+    phrase_counts.apply_changes(_changes_stream(spark, source_dir, max_files_per_trigger), store, checkpoint)
 
 
 def run_windowed_label_counts(spark, source_dir, log, checkpoint, max_files_per_trigger=None, delay="3 days"):
@@ -102,10 +106,24 @@ def stream_top_positive_bigrams(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def incremental_phrase_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The per-class phrase count table, kept current by merging each batch's new reviews."""
-    run = fresh_run_dir(spark, "incremental_phrase_counts")
-    run_class_phrase_counts(spark, tables_dir, f"{run}/log", f"{run}/checkpoint")
-    return S.read_phrase_counts(spark, f"{run}/log", keys=("label", "profile", "phrase"))
+    """The per-class phrase count table, kept current by merging each batch's new reviews.
+
+    A later call reads only the files that were added since, unless earlier ones have changed.
+    """
+    run = continued_run_dir(spark, "incremental_phrase_counts", tables_dir, food_reviews(spark, tables_dir))
+    run_class_phrase_counts(spark, tables_dir, f"{run}/store", f"{run}/checkpoint")
+    return phrase_counts.count_table(spark, f"{run}/store").read()
+
+
+def phrase_counts_with_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Phrase counts per class and profile after all edits, deletes and additions of the change feed.
+
+    All reviews are counted once; each change then takes back what the review gave before.
+    """
+    run = fresh_run_dir(spark, "phrase_counts_with_edits")
+    phrase_counts.start_counts(food_reviews(spark, tables_dir), f"{run}/store")
+    run_phrase_counts_with_edits(spark, tables_dir, f"{run}/store", f"{run}/checkpoint")
+    return phrase_counts.count_table(spark, f"{run}/store").read()
 
 
 def stream_windowed_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

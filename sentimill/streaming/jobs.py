@@ -125,18 +125,10 @@ def positive_phrase_count_stream(stream: DataFrame, profile: str = "strict") ->
     return P.phrase_counts(occ)
 
 
-def read_phrase_counts(spark: SparkSession, log: str, keys: tuple[str, ...] = ("phrase",)) -> DataFrame:
+def read_phrase_counts(spark: SparkSession, log: str) -> DataFrame:
     """Current phrase counts from a count log."""
-    schema = ", ".join(f"{k} {'int' if k == 'label' else 'string'}" for k in keys) + ", n bigint"
-    rows = read_log(spark, log, schema)
-    return rows.groupBy(*keys).agg(F.max("n").alias("n"))
-
-
-def class_phrase_count_stream(stream: DataFrame) -> DataFrame:
-    """Running ``label, profile, phrase, n`` over newly seen reviews."""
-    reviews = R.label_reviews(dedupe_reviews(stream.select("review_id", "score", "text")))
-    occ = P.phrase_occurrences_all_profiles(add_filtered(reviews), keep=("label",))
-    return P.phrase_counts(occ, by=("label", "profile"))
+    rows = read_log(spark, log, "phrase string, n bigint")
+    return rows.groupBy("phrase").agg(F.max("n").alias("n"))
 
 
 def windowed_label_count_stream(stream: DataFrame, delay: str = "3 days", window: str = "1 day") -> DataFrame:
