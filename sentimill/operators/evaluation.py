@@ -13,10 +13,14 @@ helpers return ``None`` rather than MLlib's 0 or 1.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sentimill.operators.history import number_within_key
+
 NUM_FOLDS = 10
 FOLD_SEED = 42
 
@@ -33,6 +37,18 @@ def assign_folds(df: DataFrame, k: int = NUM_FOLDS, seed: int = FOLD_SEED, id_co
     return df.withColumn("fold", fold_of(id_col, k, seed))
 
 
+def balanced_folds(df: DataFrame, by: Sequence[str] = ("label",), key: str = "review_id", k: int = NUM_FOLDS) -> DataFrame:
+    """Add a ``fold`` column that deals each group of ``by`` evenly: fold sizes differ by at most one.
+
+    Rows are numbered in an order that depends on ``key`` only, so the same reviews always
+    get the same folds.  ``key`` must be unique.  A group is numbered in pieces, so
+    a label with most of all rows isn't one task's work.
+    """
+    grouped = df.withColumns({"_group": F.to_json(F.struct(*by)), "_order": F.xxhash64(key)})
+    numbered = number_within_key(grouped, "_group", ["_order", key], key)
+    return numbered.withColumn("fold", ((F.col("__seq") - 1) % k).cast("int")).drop("_group", "_order", "__seq", "__next")
+
+
 def fold_balance(df: DataFrame) -> DataFrame:
     """Reviews, positives and negatives per fold, and whether the fold can be scored."""
     g = df.groupBy("fold").agg(

@@ -1,10 +1,19 @@
-"""Phrases and tuning on a table that was read from a CSV file."""
+"""From CSV files at a path to phrases and a tuned classifier."""
 
+import csv
+import io
 import random
+from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
+from sentimill.operators.evaluation import balanced_folds
+from sentimill.plans import csv_jobs
 from sentimill.plans.classifier import tune_sentiment
 from sentimill.plans.phrase_reports import top_bigrams
-from sentimill.sources.csv_reader import read_reviews_csv, select_reviews
+from sentimill.sources.csv_reader import csv_file_lines, read_reviews_csv, select_reviews
+from sentimill.sources.csv_records import HEADER
 
 
 def test_csv_file_to_phrases_and_auc(spark, tmp_path):
@@ -20,3 +29,73 @@ def test_csv_file_to_phrases_and_auc(spark, tmp_path):
     metrics, model = tune_sentiment(reviews)
     assert all(r.mean_auc > 0.99 for r in metrics.collect())
     assert model.stages
+
+
+def csv_text(records):
+    """A CSV file of made-up ``(score, text)`` records, all with the same id."""
+    out = io.StringIO()
+    writer = csv.writer(out, lineterminator="\n")
+    writer.writerow(HEADER)
+    writer.writerows([1, "FP1", "U1", "", "", 0, score, 1_200_000_000, "", text] for score, text in records)
+    return out.getvalue()
+
+
+@pytest.fixture
+def landed(tmp_path):
+    rng = random.Random(8)
+    words = {5: ["lovely", "crisp", "sweet"], 1: ["stale", "bitter", "soggy"]}
+    records = []
+    for _ in range(300):
+        score = rng.choice([1, 5, 5])
+        words_of = [rng.choice(words[score]) for _ in range(4)]
+        records.append((score, rng.choice([" ", "\n", '\n"quoted", \n\n']).join(words_of)))
+    for number, size in enumerate((7, 293)):
+        start = number * 7
+        # A record that was cut short is dropped.
+        (tmp_path / f"part-{number}.csv").write_text(csv_text(records[start : start + size]) + "12,FP1,U1\n")
+    return str(tmp_path), records
+
+
+def test_lines_are_numbered_across_splits(spark, landed):
+    path, records = landed
+    expected = {}
+    for number in (0, 1):
+        with open(f"{path}/part-{number}.csv") as lines:
+            expected |= {(f"part-{number}.csv", k + 1): line.rstrip("\n") for k, line in enumerate(lines)}
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        lines = csv_file_lines(spark, path)
+        assert lines.select(F.spark_partition_id()).distinct().count() > 1
+        found = {(row["file_name"].rsplit("/", 1)[1], row["line_no"]): row["line"] for row in lines.collect()}
+        split = sorted(map(tuple, csv_jobs.csv_top_bigrams(spark, path).collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert found == expected
+    # The same phrases come from files that aren't split, and every kept record counts.
+    assert split == sorted(map(tuple, csv_jobs.csv_top_bigrams(spark, path).collect()))
+    counts = Counter()
+    for score, text in records:
+        if score == 1:
+            tokens = text.lower().split()
+            counts.update(p.strip() for pair in zip(tokens, tokens[1:]) for p in " ".join(pair).split(",") if " " in p.strip())
+    assert {phrase: n for label, phrase, n in split if label == 0 and n > 20} == {p: n for p, n in counts.items() if n > 20}
+
+
+def test_tuning_counts_every_record_in_even_folds(spark, landed):
+    path, records = landed
+    rows = csv_jobs.csv_sentiment_cv(spark, path).collect()
+    assert len(rows) == 6 and all(row["records"] == len(records) and row["mean_auc"] > 0.99 for row in rows)
+    few = csv_jobs.file_reviews(spark, path).where("score = 5").limit(12)
+    metrics, model = csv_jobs.tune_evenly(few)
+    assert model is None and all(row["mean_auc"] is None for row in metrics.collect())
+
+
+def test_balanced_folds(spark):
+    rows = spark.range(1037).selectExpr("id review_id", "int(id % 3 = 0) label", "if(id % 2 = 0, null, 'tea') category")
+    folds = balanced_folds(rows, ["category", "label"])
+    sizes = folds.groupBy("category", "label", "fold").count().groupBy("category", "label")
+    spread = sizes.agg(F.max("count") - F.min("count"), F.count("*")).collect()
+    assert len(spread) == 4 and all(row[2] <= 1 and row[3] == 10 for row in spread)
+    again = balanced_folds(rows.repartition(7), ["category", "label"])
+    assert folds.count() == 1037 and again.exceptAll(folds).isEmpty()
