@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sentimill.operators.history import number_within_key
@@ -93,3 +93,24 @@ def roc_auc_table(scored: DataFrame, score_col: str = "score", label_col: str =
         auc = float(auc_evaluator(score_col, label_col).evaluate(df))
     spark = scored.sparkSession
     return spark.createDataFrame([(auc, pos, neg)], "auc double, positives bigint, negatives bigint")
+
+
+def auc_by_group(scored: DataFrame, by: Sequence[str], score_col: str = "probability", label_col: str = "label") -> DataFrame:
+    """``by..., auc``: exact ROC AUC of every group, null for one without both classes.
+
+    The area is the share of (positive, negative) pairs in which the positive scores higher,
+    a tie counting one half.  For each distinct score that takes the number of negatives below
+    it.  Scores are sorted across tasks, so a large group is spread; a small
+    table with one row per task and group adds up what lies below each task's part.
+    """
+    positive = (F.col(label_col) == 1).cast("long")
+    counts = scored.groupBy(*by, F.col(score_col).alias("_score")).agg(F.sum(positive).alias("_p"), F.sum(1 - positive).alias("_n"))
+    # Range boundaries come from sampling, so the parts are fixed before they are used.
+    parts = counts.repartitionByRange(*by, "_score").withColumn("_part", F.spark_partition_id()).checkpoint()
+    lower = Window.partitionBy("_part", *by).orderBy("_score").rowsBetween(Window.unboundedPreceding, -1)
+    below = F.coalesce(F.sum("_n").over(lower), F.lit(0))
+    won = parts.withColumn("_won", F.col("_p") * (below + F.col("_n") / 2)).groupBy("_part", *by).agg(*[F.sum(c).alias(c) for c in ("_won", "_p", "_n")])
+    earlier = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    won = won.withColumn("_won", F.col("_won") + F.col("_p") * F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    pairs = F.sum("_p") * F.sum("_n")
+    return won.groupBy(*by).agg(F.when(pairs > 0, F.sum("_won") / pairs).alias("auc"))
