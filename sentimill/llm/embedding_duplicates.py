@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentimill.llm.near_duplicates import components
-from sentimill.llm.tables import join_groups, written
+from sentimill.llm.tables import join_groups, join_linked, tiles, written
 from sentimill.llm.vectors import finite, matrix
 from sentimill.session import ship_package
 from sentimill.sources.tables import read_table
@@ -95,21 +95,6 @@ def described(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
     return rows.mapInArrow(work, f"{kinds}, same binary, near array<int>, pivots long")
 
 
-def tiles(entries: DataFrame) -> DataFrame:
-    """``entries`` dealt to pairs of blocks of their ``list``, so that any two meet exactly once.
-
-    Adds the entry's ``block`` and the tile's blocks ``one`` and ``other``.
-    """
-    large = written(entries.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).where(F.col("blocks") > 1), "large-lists")
-    if large.isEmpty():
-        return entries.withColumns({name: F.lit(0) for name in ("block", "one", "other")})
-    placed = entries.join(F.broadcast(large) if large.count() <= 100_000 else large, "list", "left")
-    blocks = F.coalesce("blocks", F.lit(1))
-    placed = placed.withColumn("block", F.pmod(F.xxhash64("same"), blocks).cast("int"))
-    placed = placed.withColumn("_met", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    return placed.withColumns({"one": F.least("block", "_met"), "other": F.greatest("block", "_met")}).drop("blocks", "_met")
-
-
 def retrieved(tile: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For some rows of a tile at a time, which others they share a list and enough pivots with.
 
@@ -149,10 +134,7 @@ def linked(tile: pa.Table, least_cosine: float) -> pa.Table:
     links, group = np.zeros(tile.num_rows, np.int64), np.arange(tile.num_rows)
     for rows, columns, found in retrieved(tile):
         found &= vectors[rows] @ vectors[columns].T >= least_cosine
-        for k in np.flatnonzero(found.any(axis=1)):
-            joined = np.unique(group[np.append(columns[found[k]], rows[k])])
-            if len(joined) > 1:
-                group[np.isin(group, joined)] = joined[0]
+        join_linked(group, rows, columns, found)
         k, m = np.nonzero(found)
         a, b = rows[k], columns[m]
         a_first, b_first = near[a, 0], near[b, 0]
@@ -198,12 +180,12 @@ def similar_vectors(
     entries = classes.withColumn("pivot", F.explode("near")).withColumn("list", F.struct("label", "pivot"))
     tile = ["list", "one", "other"]
     kinds = {field.name: field.dataType.simpleString() for field in entries.schema}
-    candidates = tiles(entries).groupBy(tile).applyInArrow(with_partners, ", ".join(f"{name} {kind}" for name, kind in kinds.items()))
+    candidates = tiles(entries, "list", "same", BLOCK).groupBy(tile).applyInArrow(with_partners, ", ".join(f"{name} {kind}" for name, kind in kinds.items()))
     candidates = written(candidates.distinct(), "candidates")
 
     own = rows.select("same", F.col("key").alias("doc"), "vector")
     found = own.join(candidates.select("same", "doc").distinct(), ["same", "doc"], "left_semi").dropDuplicates(["same", "doc"])
-    compared = tiles(candidates.join(found, ["same", "doc"]))
+    compared = tiles(candidates.join(found, ["same", "doc"]), "list", "same", BLOCK)
     names = f"same binary, doc {kinds['doc']}, links long, a {kinds['doc']}"
     links = written(compared.groupBy(tile).applyInArrow(lambda table: linked(table, least_cosine), names), "links")
 

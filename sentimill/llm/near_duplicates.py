@@ -5,12 +5,14 @@
    zeros and first mantissa bits of its smallest hash.
 2. Equal sets form one class, so exact copies never meet in pairs.
 3. Bands of registers are hashed to buckets.  In each bucket all members are
-   compared with a few of them (its landmarks), never all with all.  A pair goes on if the Jaccard similarity estimated from the
-   sketches, corrected for chance collisions, is not clearly too low, and
-   counts as a link only if the full sets confirm it.
-4. Linked documents form components.  Buckets that still hold several
-   components are searched again with new and more landmarks, until such a
-   search finds no link.  No pair is compared twice.
+   compared with a few of them (its landmarks), never all with all.  A pair goes on if
+   the Jaccard similarity estimated from the sketches, corrected for chance
+   collisions, is not clearly too low, and counts as a link only if the full
+   sets confirm it.  Linked documents form components, and most are found here.
+4. Buckets that still hold several components are searched completely.  First the
+   sketches of members of different components are compared.  Documents that may be
+   linked gather in groups, and there their full sets are compared.  Both happen in
+   tiles of bounded size, whose tasks return one link for each document, never pairs.
 
 With 20 bands of 4 registers, long documents at a similarity of exactly 0.8 share
 no band or are estimated too low in 3 of 100,000 cases, nearly all for want of a
@@ -23,18 +25,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sentimill.llm.tables import join_groups, written
+from sentimill.llm.tables import join_groups, join_linked, tiles, written
+from sentimill.llm.vectors import matrix
 from sentimill.session import ship_package
 from sentimill.sources.tables import read_table
 
 BANDS, ROWS = 20, 4
 REGISTERS = BANDS * ROWS
-# Landmarks of a bucket in the first search, which links most documents, and in the later ones.
-LANDMARKS, MORE_LANDMARKS = 2, 6
+LANDMARKS = 2
+# Sketches that a tile compares with as many others.  So many full sets fit, too, if they have 4,000 shingles on average.
+BLOCK, USUAL_SET = 1024, 4000
 # So many keys, at most, are sent to all tasks to pick out texts; for more, the texts are shuffled.
 BROADCAST_KEYS = 1_000_000
 MANTISSA_BITS = 10
@@ -134,31 +139,19 @@ def shared_buckets(classes: DataFrame) -> DataFrame:
     return met.select("band", "doc", F.sum("n").over(Window.partitionBy("doc")).alias("crowd"))
 
 
-def candidate_pairs(members: DataFrame, attempt: int) -> DataFrame:
-    """``a, b``: members of each bucket with its landmarks of another component, each pair once.
+def candidate_pairs(members: DataFrame) -> DataFrame:
+    """``a, b``: members of each bucket with its landmarks, each pair once.
 
-    ``members`` has ``band, doc, component, crowd``.  Landmarks are the members that come
-    first in a random order; in the first search, the one with the largest ``crowd`` is
-    one of them.  All buckets use the same orders, so a large group meets the same few
-    landmarks in every band.  They come from an aggregation that is summed up before the shuffle.
+    ``members`` has ``band, doc, crowd``.  One landmark is the member with the largest
+    ``crowd``, the other comes first in a random order.  All buckets use the same order, so a large group
+    meets the same few landmarks in every band.  They come from an aggregation that is
+    summed up before the shuffle.
     """
-    names = [f"m{k}" for k in range(MORE_LANDMARKS if attempt else LANDMARKS)]
-    orders = [F.struct(F.lit(0), F.xxhash64("doc", F.lit(attempt), F.lit(name))) for name in names]
-    if attempt == 0:
-        orders[0] = F.struct(-F.col("crowd"), F.xxhash64("doc"))
-    first = [F.min_by(F.struct("doc", "component"), order).alias(name) for name, order in zip(names, orders)]
-    buckets = (
-        members.groupBy("band")
-        .agg(*first, F.min("component").alias("low"), F.max("component").alias("high"))
-        .where(F.col("low") < F.col("high"))
-        .select("band", F.array_distinct(F.array(*names)).alias("landmarks"))
-    )
-    met = join_groups(members, buckets, "band", "doc").select("doc", "component", F.explode("landmarks").alias("mark"))
-    return (
-        met.where(F.col("component") != F.col("mark.component"))
-        .select(F.least("doc", "mark.doc").alias("a"), F.greatest("doc", "mark.doc").alias("b"))
-        .distinct()
-    )
+    orders = [F.struct(-F.col("crowd"), F.xxhash64("doc")), F.struct(F.xxhash64("doc", F.lit("landmark")))]
+    first = [F.min_by("doc", order).alias(f"m{k}") for k, order in enumerate(orders[:LANDMARKS])]
+    buckets = members.groupBy("band").agg(*first).select("band", F.array_distinct(F.array(*[f"m{k}" for k in range(LANDMARKS)])).alias("landmarks"))
+    met = join_groups(members, buckets, "band", "doc").select("doc", F.explode("landmarks").alias("mark"))
+    return met.where(F.col("doc") != F.col("mark")).select(F.least("doc", "mark").alias("a"), F.greatest("doc", "mark").alias("b")).distinct()
 
 
 def estimated_jaccard(a: Column, b: Column) -> Column:
@@ -174,18 +167,93 @@ def likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").where(close).select("a", "b")
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
-    """Those of ``pairs`` whose full shingle sets are similar enough."""
-    wanted = written(pairs.select(F.explode(F.array("a", "b")).alias(key)).distinct(), "compared")
+def sets_of(wanted: DataFrame, docs: DataFrame, key: str, text: str, size: int) -> DataFrame:
+    """``doc, shingles`` of the documents in ``wanted`` (``doc``), written for reuse."""
+    wanted = written(wanted.select(F.col("doc").alias(key)).distinct(), "compared")
     few = wanted.count() <= BROADCAST_KEYS
     texts = docs.select(key, text).join(F.broadcast(wanted) if few else wanted, key, "left_semi")
-    sets = written(shingle_sets(texts, key, text, size), "shingles").dropDuplicates(["doc"])
+    return written(shingle_sets(texts, key, text, size), "shingles").dropDuplicates(["doc"])
+
+
+def confirmed(pairs: DataFrame, docs: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
+    """Those of ``pairs`` whose full shingle sets are similar enough."""
+    sets = sets_of(pairs.select(F.explode(F.array("a", "b")).alias("doc")), docs, key, text, size)
     side = lambda name: sets.select(F.col("doc").alias(name), F.col("shingles").alias(f"of_{name}"))
     common = F.size(F.array_intersect("of_a", "of_b"))
     union = F.size("of_a") + F.size("of_b") - common
     return pairs.join(side("a"), "a").join(side("b"), "b").where(100 * common >= percent * union).select("a", "b")
 
 
+def _tile(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The places of a tile's rows and columns, and a number for each document's component."""
+    block, component = table.column("block").to_numpy(), table.column("component").combine_chunks().dictionary_encode()
+    rows, columns = (np.flatnonzero(block == table.column(name)[0].as_py()) for name in ("one", "other"))
+    return rows, columns, component.indices.to_numpy()
+
+
+def _links(table: pa.Table, group: np.ndarray) -> pa.Table:
+    """``a, b``: each document that was linked in a tile, with one document for all it is linked to."""
+    names, moved = table.column("doc"), np.flatnonzero(group != np.arange(len(group)))
+    return pa.table({"a": names.take(pa.array(group[moved])), "b": names.take(pa.array(moved))})
+
+
+def maybe_linked(table: pa.Table, percent: int) -> pa.Table:
+    """Links between documents of different components whose sketches don't rule out the similarity."""
+    rows, columns, component = _tile(table)
+    marks, group = matrix(table.column("marks")).astype(np.int8), np.arange(table.num_rows)
+    # Unequal registers leave the same mark once in 256 times, which only makes an estimate higher.
+    least = REGISTERS * (percent / 100 - SLACK)
+    for start in range(0, len(rows), 64):
+        part = rows[start : start + 64]
+        apart = component[part][:, None] != component[columns]
+        if apart.any():
+            equal = (marks[part][:, None, :] == marks[columns]).sum(axis=2)
+            join_linked(group, part, columns, apart & (equal >= least))
+    return _links(table, group)
+
+
+def surely_linked(table: pa.Table, percent: int) -> pa.Table:
+    """Links between documents of different components whose full sets are similar enough."""
+    rows, columns, component = _tile(table)
+    shingles = table.column("shingles").combine_chunks()
+    sizes, group = np.diff(shingles.offsets.to_numpy()), np.arange(table.num_rows)
+    owner, (_, ids, found) = np.repeat(group, sizes), np.unique(shingles.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    # Only shingles that several sets hold can be common; they are counted some thousand at a time.
+    several = found[ids] > 1
+    owner, ids = owner[several], (np.cumsum(found > 1) - 1)[ids[several]]
+    order = np.argsort(ids, kind="stable")
+    owner, ids = owner[order], ids[order]
+    common = np.zeros((len(rows), len(columns)), np.float32)
+    for low in range(0, int(ids[-1]) + 1 if len(ids) else 0, 4096):
+        part = slice(*np.searchsorted(ids, (low, low + 4096)))
+        holds = np.zeros((table.num_rows, 4096), np.float32)
+        holds[owner[part], ids[part] - low] = 1
+        common += holds[rows] @ holds[columns].T
+    union = sizes[rows][:, None] + sizes[columns] - common
+    linked = (100 * common.astype(float) >= percent * union.astype(float)) & (component[rows][:, None] != component[columns])
+    join_linked(group, rows, columns, linked)
+    return _links(table, group)
+
+
+def remaining_links(buckets: DataFrame, placed: DataFrame, docs: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
+    """``a, b``: links that join all components of ``placed`` with linked members in a common bucket."""
+    kind = placed.schema["doc"].dataType.simpleString()
+    marks = F.transform("registers", lambda r: (r.bitwiseAND(255) - 128).cast("byte")).alias("marks")
+    members = buckets.select("band", "doc").join(placed.select("doc", "component", marks), "doc")
+    mixed = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(F.col("low") < F.col("high"))
+    entries = written(join_groups(members, mixed.select("band"), "band", "doc"), "mixed-buckets")
+    near = tiles(entries, "band", "doc", BLOCK).groupBy("band", "one", "other")
+    near = written(near.applyInArrow(lambda table: maybe_linked(table, percent), f"a {kind}, b {kind}"), "maybe-linked")
+    # Documents that may be linked gather in groups; each one's set is sent to one group.
+    gathered = components(near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    gathered = gathered.select("doc", F.col("component").alias("gathered"))
+    gathered = written(gathered.union(gathered.select("gathered", "gathered").distinct()).distinct(), "gathered")
+    rows = gathered.join(placed.select("doc", "component", "n"), "doc")
+    dealt = tiles(rows, "gathered", "doc", BLOCK, 1 + F.col("n") / USUAL_SET).join(sets_of(gathered, docs, key, text, size), "doc")
+    sure = dealt.groupBy("gathered", "one", "other").applyInArrow(lambda table: surely_linked(table, percent), f"a {kind}, b {kind}")
+    return written(sure, "links")
+
+
 def components(links: DataFrame) -> DataFrame:
     """``doc, component``: the smallest document reachable from each linked document.
 
@@ -240,23 +308,16 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     sketched = written(sketches(docs, key, text, size), "sketches")
     shared = sketched.where((F.col("n") > 0) & F.col("doc").isNotNull())
     classes = written(
-        shared.groupBy("same").agg(F.min("doc").alias("doc"), F.any_value("registers").alias("registers"), F.count("*").alias("copies")), "classes"
+        shared.groupBy("same").agg(F.min("doc").alias("doc"), *[F.any_value(c).alias(c) for c in ("registers", "n")], F.count("*").alias("copies")), "classes"
     )
     buckets = written(shared_buckets(classes), "buckets")
-    placed, compared, attempt = classes.withColumn("component", F.col("doc")), None, 0
-    while True:
-        pairs = candidate_pairs(buckets.join(placed.select("doc", "component"), "doc"), attempt)
-        if compared is not None:
-            pairs = pairs.join(compared, ["a", "b"], "left_anti")
-        pairs, attempt = written(likely(pairs, classes, percent), "pairs"), attempt + 1
-        links = written(confirmed(pairs, docs, key, text, size, percent), "links")
-        found = not links.isEmpty()
-        # The first search has few landmarks, so that it finds nothing doesn't end the work.
-        if not found and attempt > 1:
-            break
-        compared = pairs if compared is None else compared.union(pairs)
-        if found:
-            placed = written(joined(placed, links), "components")
+    placed = classes.withColumn("component", F.col("doc"))
+    pairs = written(likely(candidate_pairs(buckets), classes, percent), "pairs")
+    links = written(confirmed(pairs, docs, key, text, size, percent), "links")
+    placed = written(joined(placed, links), "components")
+    links = remaining_links(buckets, placed, docs, key, text, size, percent)
+    if not links.isEmpty():
+        placed = written(joined(placed, links), "components")
     # Exact copies look up their class; documents of their own are their own component.
     many = placed.where((F.col("copies") > 1) | (F.col("component") != F.col("doc"))).select("same", "component")
     moved = join_groups(shared.select("same", "doc"), many, "same", "doc").select("doc", "component").distinct()

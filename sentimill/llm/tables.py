@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +38,31 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, spread: str, ways:
     return salted.join(copies, [key, "_way"]).drop("_way")
 
 
+def tiles(entries: DataFrame, group: str, key: str, most: int, weight: Column | None = None) -> DataFrame:
+    """``entries`` dealt to pairs of blocks of their ``group``, so that any two of a group meet exactly once.
+
+    A block holds ``most`` entries or, with ``weight``, such a sum of it.  Adds the entry's
+    ``block`` and the tile's blocks ``one`` and ``other``; a tile is then a group of its own.
+    """
+    total = F.sum(weight) if weight is not None else F.count("*")
+    large = written(entries.groupBy(group).agg(F.ceil(total / most).cast("int").alias("blocks")).where(F.col("blocks") > 1), "large-groups")
+    if large.isEmpty():
+        return entries.withColumns({name: F.lit(0) for name in ("block", "one", "other")})
+    placed = entries.join(F.broadcast(large) if large.count() <= 100_000 else large, group, "left")
+    blocks = F.coalesce("blocks", F.lit(1))
+    placed = placed.withColumn("block", F.pmod(F.xxhash64(key), blocks).cast("int"))
+    placed = placed.withColumn("_met", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    return placed.withColumns({"one": F.least("block", "_met"), "other": F.greatest("block", "_met")}).drop("blocks", "_met")
+
+
+def join_linked(group: np.ndarray, rows: np.ndarray, columns: np.ndarray, linked: np.ndarray) -> None:
+    """Give linked rows and columns of a matrix of truth values the same, smallest number in ``group``."""
+    for k in np.flatnonzero(linked.any(axis=1)):
+        joined = np.unique(group[np.append(columns[linked[k]], rows[k])])
+        if len(joined) > 1:
+            group[np.isin(group, joined)] = joined[0]
+
+
 def held_out(key: str) -> Column:
     """Whether a row is kept from training: a fixed quarter, by a checksum of its key."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % 4 == 2

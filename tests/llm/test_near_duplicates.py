@@ -55,12 +55,29 @@ def test_estimate_keeps_links_at_the_threshold(spark):
 
 def test_search_goes_on_if_the_first_landmarks_meet_nothing(spark, monkeypatch):
     pairs = module.candidate_pairs
-    monkeypatch.setattr(module, "candidate_pairs", lambda members, attempt: pairs(members, attempt).where(f"{attempt} > 0"))
+    monkeypatch.setattr(module, "candidate_pairs", lambda members: pairs(members).where("false"))
     text = sentence(random.Random(9), 200)
     docs = spark.createDataFrame([(1, text), (2, f"{text} end"), (3, "other words")], "doc_id long, text string")
     assert {r["doc_id"]: r["component_id"] for r in near_duplicates(docs).collect()} == {1: 1, 2: 1, 3: 3}
 
 
+def test_crowded_group_is_searched_completely(spark, monkeypatch):
+    # Most pairs of these texts share a bucket but are only 0.5 to 0.8 similar; few links hold the groups together.
+    monkeypatch.setattr(module, "BLOCK", 60)
+    rng = random.Random(11)
+    base = sentence(rng, 150).split()
+    texts = {}
+    for k in range(260):
+        copy = list(base)
+        for _ in range(rng.choice((2, 8, 9, 10, 11, 14))):
+            copy[rng.randrange(len(copy))] = sentence(rng, 1)
+        texts[k] = " ".join(copy)
+    found = near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), size=2).collect()
+    want = groups(texts, 2)
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == want
+    assert len({component for _, component in want.values()}) > 20
+
+
 def test_long_chain_is_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101)], "a long, b long")
     assert {r["doc"]: r["component"] for r in components(links).collect()} == {**{i: 0 for i in range(1, 61)}, 101: 100}
