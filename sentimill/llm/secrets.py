@@ -9,6 +9,8 @@ reported only if the parts that complete it stand close by in the same text:
 * a random string needs an identifier or an endpoint,
 * an endpoint needs a secret, and an identifier too.
 
+No part completes itself: the path of a URL or an assigned value isn't also a random string.
+
 Everything is a projection of the row: one pass over the text, no shuffle.
 """
 
@@ -27,11 +29,14 @@ IDENTIFIER = r"""(?i:(?:client_?id|account(?:_?id)?|user_?name|user|login)["']?\
 RANDOM = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{32,}+={0,2}"
 ENDPOINT = r"""(?<![A-Za-z0-9])(?:https?|jdbc:[a-z]++|postgres(?:ql)?|mysql|mongodb|redis|amqps?|s3|ftp)://[^\s"'<>]++"""
 
+# A random string that is no part of the others: those are matched whole first and then left out.
+ALONE = f"(?:{ENDPOINT}|{ASSIGN}|{IDENTIFIER}|{RANDOM})"
+
 BASE = ("assign", "access", "hex")
 
 
 def _mixed(value: Column) -> Column:
-    return value.rlike("[A-Z]") & value.rlike("[a-z]") & value.rlike("[0-9]")
+    return value.rlike(f"^{RANDOM}$") & value.rlike("[A-Z]") & value.rlike("[a-z]") & value.rlike("[0-9]")
 
 
 def scan_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", reach: int = 200) -> DataFrame:
@@ -50,7 +55,7 @@ def scan_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", reach
     df = with_spans(df, "access", "text", "access", 1, ACCESS, lambda v: F.length(v) >= 20)
     df = with_spans(df, "hex", "text", "hex", 2, HEX, lambda v: F.length(v) >= 24)
     df = with_spans(df, "identifiers", "text", "identifier", 3, IDENTIFIER, lambda v: F.lit(True))
-    df = with_spans(df, "randoms", "text", "random", 4, RANDOM, _mixed)
+    df = with_spans(df, "randoms", "text", "random", 4, ALONE, _mixed)
     df = with_spans(df, "endpoints", "text", "endpoint", 5, ENDPOINT, lambda v: F.lit(True))
     col = F.col
     ids, secrets = F.concat(col("access"), col("identifiers")), F.concat(col("assign"), col("hex"), col("randoms"))

@@ -65,6 +65,18 @@ def test_weak_parts_need_their_complement(spark):
     assert linked == {1: ["identifier", "random", "endpoint"], 2: [], 3: []}
 
 
+def test_no_part_completes_itself(spark):
+    # Made-up texts: a plain link, and a password that would also pass as a random string.
+    texts = [
+        "See https://example.com/Article/2023/05/Some-Long-Title-Here-Now for more.",
+        "password=Zx9aQweRtY12uioPasDfGhJk3456lzXcV https://db.example.com/x",
+        "https://example.com/Article/2023/05/Some-Long-Title-Here-Now https://example.com/Other/2024/06/Another-Long-Title-Here",
+    ]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r["doc_id"]: [s["kind"] for s in r["assign"] + r["linked"]] for r in secrets.scan_secrets(rows).collect()}
+    assert found == {0: [], 1: ["assign"], 2: []}
+
+
 def test_personal_spans_equal_plain_search(spark):
     rng = random.Random(2)
     texts = ["".join(rng.choices("a@@..1234567890  +-()_é🙂", k=rng.randint(0, 200))) for _ in range(400)]
