@@ -68,11 +68,14 @@ def held_out(key: str) -> Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % 4 == 2
 
 
-def sample_keys(labelled: DataFrame, key: str, by: str, most: int) -> DataFrame:
+def sample_keys(labelled: DataFrame, key: str, by: str, most: int, ways: int = 64) -> DataFrame:
     """At most ``most`` rows for each value of ``by``, chosen by a hash of ``key``.
 
-    The same keys are chosen however the rows are spread, and no task sends on
-    more than ``most`` rows of a group.
+    The same keys are chosen however the rows are spread.  Rows of a group are first chosen in
+    ``ways`` parts by themselves, then among the chosen, so no task gets a whole group.
     """
-    order = Window.partitionBy(by).orderBy(F.xxhash64(key), key)
-    return labelled.withColumn("_nth", F.row_number().over(order)).where(F.col("_nth") <= most).drop("_nth")
+    hashed = labelled.withColumns({"_hash": F.xxhash64(key), "_part": F.pmod(F.xxhash64(key, F.lit("part")), F.lit(ways))})
+    for parts in ([by, "_part"], [by]):
+        order = Window.partitionBy(*parts).orderBy("_hash", key)
+        hashed = hashed.withColumn("_nth", F.row_number().over(order)).where(F.col("_nth") <= most)
+    return hashed.drop("_nth", "_hash", "_part")
