@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sentimill.operators import reviews as R
 from sentimill.operators.evaluation import assign_folds, fold_balance, roc_auc_table
 from sentimill.operators.normalize import add_tokens
+from sentimill.operators.shifts import rating_shifts
 from sentimill.plans.storage import publish
 from sentimill.sources.tables import food_reviews, products
 
@@ -153,3 +154,10 @@ def approx_review_length_quantiles(spark: SparkSession, tables_dir: str, accurac
         "label",
         *[F.col("q")[i].cast("int").alias(name) for i, name in enumerate(["p25", "p50", "p75", "p99"])],
     )
+
+
+def product_rating_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product with 20 scored reviews or more, the moment its ratings changed most and whether that is more than chance."""
+    columns = ["product_id", "review_id", "review_time", "score"]
+    scored = R.labelled_reviews(food_reviews(spark, tables_dir), None, columns).where(F.col("review_time").isNotNull() & F.col("score").between(1, 5))
+    return rating_shifts(scored.select(columns))

@@ -23,6 +23,7 @@ CASES = [
     (reports.review_length_stats, "review_length_stats"),
     (reports.fold_assignment, "fold_assignment"),
     (reports.roc_auc_by_score, "roc_auc_by_score"),
+    (reports.product_rating_shifts, "product_rating_shifts"),
     (phrase_reports.top_positive_bigrams, "top_positive_bigrams"),
     (phrase_reports.top_negative_bigrams, "top_negative_bigrams"),
     (phrase_reports.phrase_counts_by_class, "phrase_counts_by_class"),
