@@ -42,15 +42,13 @@ def default_stopwords(language: str = "english") -> tuple[str, ...]:
 def tokenize(text: Column | str) -> Column:
     """Lower-case and split at each ASCII white-space character.
 
-    Null text is taken as the empty string.
+    Null text is taken as the empty string.  All white space becomes spaces first: cutting
+    at a plain space needs no regular expression, which would be compiled anew for each text.
     """
-    s = F.lower(F.coalesce(_col(text), F.lit("")))
-    stripped = F.regexp_replace(s, f"{ASCII_WS}+\\z", "")
-    return (
-        F.when(s == "", F.array(F.lit("")))
-        .when(stripped == "", F.array().cast("array<string>"))
-        .otherwise(F.split(stripped, ASCII_WS, -1))
-    )
+    text = _col(text)
+    spaced = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), "[\\t\\n\\x0B\\f\\r]", " ")
+    blank = text.rlike(f"\\A{ASCII_WS}+\\z")
+    return F.when(blank, F.array().cast("array<string>")).otherwise(F.split(F.rtrim(spaced), " ", -1))
 
 
 def remove_stopwords(tokens: Column | str, stopwords: list[str] | tuple[str, ...] | None = None) -> Column:

@@ -1,5 +1,7 @@
 """Column functions: scores, labels, tokens, stop words, n-grams, phrase cleanup, stems."""
 
+import re
+
 import pytest
 from pyspark.ml.feature import NGram, StopWordsRemover, Tokenizer
 from pyspark.sql import functions as F
@@ -39,6 +41,13 @@ def test_tokenize_cases(spark):
         assert got[i] == expected, TOKEN_CASES[i][0]
 
 
+def test_tokenize_compiles_no_pattern_per_text(spark):
+    tokens = tokenize("text")
+    assert re.search(r", ([^,]*), -1\)", str(tokens)).group(1) == "' '"
+    df = spark.createDataFrame([("a \x0b\f\rB\t \n",), ("\r\x0b",)], "text string")
+    assert [row.t for row in df.select(tokens.alias("t")).collect()] == [["a", "", "", "", "b"], []]
+
+
 def test_tokenize_null_is_empty_text(spark):
     df = spark.createDataFrame([(None,)], "text string")
     assert df.select(tokenize("text").alias("t")).first().t == [""]
