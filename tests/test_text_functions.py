@@ -2,10 +2,12 @@
 
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.ml.feature import NGram, StopWordsRemover, Tokenizer
 from pyspark.sql import functions as F
 
+from sentimill.functions import stemmer
 from sentimill.functions.phrases import clean_grams
 from sentimill.functions.scores import parse_score, sentiment_label
 from sentimill.functions.stemmer import stem
@@ -149,6 +151,15 @@ def test_porter2_reference_pairs():
     assert stem("") == "" and stem(None) is None
 
 
+def test_each_distinct_token_of_a_batch_is_stemmed_once(monkeypatch):
+    asked = []
+    monkeypatch.setattr(stemmer, "stem", lambda word: asked.append(word) or stem(word))
+    lists = [["skipped"], ["cats", "teas", "cats"], None, [], ["", "teas"], ["running"]]
+    found = stemmer.stem_lists(pa.array(lists, pa.list_(pa.string())).slice(1))
+    assert found.to_pylist() == [["cat", "tea", "cat"], None, [], ["", "tea"], ["run"]]
+    assert sorted(asked) == ["", "cats", "running", "teas"]
+
+
 def test_stem_udf_keeps_order_and_repeats(spark):
     from sentimill.operators.normalize import add_stems
 
