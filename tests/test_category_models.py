@@ -46,3 +46,13 @@ def test_own_and_global_models_judge_the_same_reviews(spark):
         for fold in range(10)
     ]
     assert abs(sum(aucs) / 10 - judged["soap", "global"]["auc"]) < 1e-6
+
+
+def test_folds_that_reviews_come_with_are_kept(spark):
+    # Made-up reviews of one category, both labels in every fold.
+    rows = [(k, k % 2, k // 2 % 10, "tea", ["good" if k % 2 else "bad"]) for k in range(60)]
+    reviews = spark.createDataFrame(rows, "review_id long, label int, fold int, category string, stems array<string>")
+    run = fresh_run_dir(spark, "test_given_folds")
+    judged = judge_by_category(training_frame(reviews).join(reviews.select("review_id", "category"), "review_id"), run, with_global=False)
+    assert [(row["category"], row["reviews"], row["auc"]) for row in judged.collect()] == [("tea", 60, 1.0)]
+    assert {(row["review_id"], row["fold"]) for row in spark.read.parquet(f"{run}/reviews").collect()} == {(r[0], r[2]) for r in rows}
